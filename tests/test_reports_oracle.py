@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from reelrank.operators import catalog, popularity, ratings as R, stats
-from reelrank.plans import reports
+from reelrank.operators import catalog, popularity, ratings as R, stats, text
+from reelrank.plans import recommenders, reports
 
 from compare import assert_same_rows, duck, duck_rows, spark_rows
 
@@ -46,3 +46,16 @@ def test_job_matches_sql(spark, sf_small, sf_odd, job, sql, which):
     got = spark_rows(job(spark, folder))
     want = duck_rows(duck(folder), sql)
     assert_same_rows(got, want)
+
+
+CORPUS_CASES = [
+    (recommenders.tfidf_catalog_profile, text.TFIDF_CATALOG_PROFILE_SQL),
+    (recommenders.genre_combination_counts, text.GENRE_COMBINATION_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CORPUS_CASES, ids=[c[0].__name__ for c in CORPUS_CASES])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_corpus_job_matches_sql(spark, sf_small, sf_odd, job, sql, which):
+    folder = sf_small if which == "small" else sf_odd
+    assert_same_rows(spark_rows(job(spark, folder)), duck_rows(duck(folder), sql))
