@@ -147,6 +147,39 @@ def title_match_score(q_norm: Column, q_sorted: Column, t_norm: Column, t_sorted
                       F.lit(95.0) * edit_similarity(q_sorted, t_sorted))
 
 
+# ------------------------------------------------------------------ times
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2})|T([0-9]{2}):([0-9]{2}):([0-9]{2})Z)$"
+
+# Unix seconds are accepted up to this many digits (beyond year 5000).
+MAX_EPOCH_DIGITS = 11
+
+
+def parse_utc_time(text: str | Column) -> Column:
+    """A UTC time as a wall-clock timestamp_ntz, or null if not valid.
+
+    Accepts Unix seconds (ASCII digits), 'YYYY-MM-DD HH:MM:SS' and
+    'YYYY-MM-DDTHH:MM:SSZ'; impossible dates such as February 30 give null.
+    Nothing depends on the session time zone.
+    """
+    t = col(text)
+    digits = t.rlike(f"^[0-9]{{1,{MAX_EPOCH_DIGITS}}}$")
+    epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    seconds = F.when(digits, F.timestamp_add("SECOND", t.try_cast("long"), epoch))
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(t, _DATETIME, i).try_cast("int")
+
+    spaced = t.rlike(_DATETIME)
+    hour = F.when(F.regexp_extract(t, _DATETIME, 5) != "", part(5)).otherwise(part(8))
+    minute = F.when(F.regexp_extract(t, _DATETIME, 6) != "", part(6)).otherwise(part(9))
+    second = F.when(F.regexp_extract(t, _DATETIME, 7) != "", part(7)).otherwise(part(10))
+    stamp = F.when(spaced, F.try_make_timestamp_ntz(part(1), part(2), part(3), hour, minute,
+                                                     second.cast("decimal(16,6)")))
+    return F.coalesce(seconds, stamp)
+
+
 # ------------------------------------------------------------- ranking
 
 def rank_score(score: str | Column, digits: int = 9) -> Column:
