@@ -146,3 +146,39 @@ def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of catalog movies with nearly identical normalised titles."""
     return shape(matching.near_duplicate_titles(T.movies(spark, folder)),
                  "movie_id_a bigint, movie_id_b bigint, score double")
+
+
+# ------------------------------------------------------------ all methods
+
+def recommend_all_frames(movies: DataFrame, ratings: DataFrame, title_queries: DataFrame,
+                         id_queries: DataFrame) -> DataFrame:
+    """Union of the four neighbour recommenders, each row tagged with its method."""
+    corpus = text.tfidf_corpus(ratings, movies)
+    cols = ["query_id", "rank", "movie_id", "title", "score"]
+    parts = [
+        ("tfidf_cosine", sm.tfidf_recommend(corpus, title_queries, "cosine")),
+        ("tfidf_sigmoid", sm.tfidf_recommend(corpus, title_queries, "sigmoid")),
+        ("genre_knn", sm.genre_knn_recommend(movies, id_queries)),
+        ("rating_knn", rating_knn_recommend_frames(movies, ratings, title_queries)),
+    ]
+    out = None
+    for method, df in parts:
+        tagged = df.select(F.lit(method).alias("method"), *cols)
+        out = tagged if out is None else out.unionByName(tagged)
+    return out
+
+
+def recommend_all_queries(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Answer both query batches with all four recommenders and write one result table.
+
+    The table is written as Parquet partitioned by method, replacing any
+    earlier run's output in ``out_dir`` (a fresh folder below the checkpoint
+    folder by default), and read back.
+    """
+    from reelrank.session import new_work_dir
+    out_dir = out_dir or new_work_dir(spark, "recommendations")
+    df = recommend_all_frames(T.movies(spark, folder), T.ratings(spark, folder),
+                              T.title_queries(spark, folder), T.id_queries(spark, folder))
+    shaped = shape(df, "method string, " + RANKED)
+    shaped.write.mode("overwrite").partitionBy("method").parquet(out_dir)
+    return shape(spark.read.parquet(out_dir), "method string, " + RANKED)
