@@ -181,3 +181,98 @@ def top_k_counts(pairs: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("a").orderBy(F.col("n").desc(), F.col("b").asc())
     return (pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("a", F.col("rank").cast("int"), "b", "n"))
+
+
+# ------------------------------------------------------- dense key scoring
+
+# Largest key x feature matrix scored as a broadcast array (entries).
+MAX_DENSE_ENTRIES = 20_000_000
+
+
+def dense_key_top(members: DataFrame, features: DataFrame, query_keys: DataFrame, depth: int,
+                  kernel: str = "dot", scale: float = 1.0,
+                  eligible: Column | None = None) -> DataFrame | None:
+    """Per query key, the best ``depth`` candidate movies, scoring keys by a blocked matrix product.
+
+    ``features`` is (key, feature, weight). The key x feature matrix and each
+    key's ``depth`` lowest eligible member ids are broadcast (their size is
+    checked against MAX_DENSE_ENTRIES; None is returned beyond it, and the
+    caller uses the join path). Tasks take batches of query keys, score them
+    against every key at once and keep, per query key, all keys down to the
+    score where ``depth`` members are reached (ties at that score included),
+    then the best ``depth`` (score rounded to 9 decimals desc, id asc).
+
+    kernel: 'dot' (dot product), 'set' (shared count / sqrt(|A| |B|) on 0/1
+    weights, computed exactly), 'sigmoid' (tanh(dot / scale + 1)).
+    Returns (key, rank, item_id, score) like :func:`key_top_candidates`.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    from reelrank.session import ship_package
+
+    spark = members.sparkSession
+    cand = members if eligible is None else members.filter(eligible)
+    keys = members.select("key").distinct()
+    n_keys = keys.count()
+    feat_names = features.select("feature").distinct()
+    n_feats = feat_names.count()
+    if n_keys * max(n_feats, 1) > MAX_DENSE_ENTRIES:
+        return None
+    heads = _ranked(cand.withColumn("_z", F.lit(0.0)), "key", "item_id", "_z", depth, "_r")
+    head_rows = heads.groupBy("key").agg(F.sort_array(F.collect_list("item_id")).alias("ids")).collect()
+    key_list = [r["key"] for r in keys.collect()]
+    kpos = {k: i for i, k in enumerate(key_list)}
+    fpos = {r["feature"]: i for i, r in enumerate(feat_names.collect())}
+    mat = np.zeros((len(key_list), max(len(fpos), 1)), dtype=np.float64)
+    for r in features.collect():
+        mat[kpos[r["key"]], fpos[r["feature"]]] = r["weight"]
+    member_ids = [np.array([], dtype=np.int64) for _ in key_list]
+    for r in head_rows:
+        member_ids[kpos[r["key"]]] = np.array(r["ids"], dtype=np.int64)
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast((mat, member_ids, kpos, kernel, float(scale), depth))
+
+    def top(batches):
+        m, ids, pos, kern, sc, d = bc.value
+        sizes = m.sum(axis=1)
+        counts = np.array([len(x) for x in ids])
+        for pdf in batches:
+            out_k, out_r, out_i, out_s = [], [], [], []
+            rows = [pos[k] for k in pdf["key"]]
+            if not rows:
+                continue
+            dots = m[rows] @ m.T
+            if kern == "set":
+                denom = np.sqrt(np.outer(sizes[rows], sizes))
+                scores = np.divide(dots, denom, out=np.zeros_like(dots), where=denom > 0)
+            elif kern == "sigmoid":
+                scores = np.tanh(dots / sc + 1.0)
+            else:
+                scores = dots
+            ranked = np.round(scores, 9)
+            for qi, key in enumerate(pdf["key"]):
+                row = ranked[qi]
+                order = np.argsort(-row, kind="stable")
+                cum = np.cumsum(counts[order])
+                cut = int(np.searchsorted(cum, d)) if cum[-1] >= d else len(order) - 1
+                threshold = row[order[min(cut, len(order) - 1)]]
+                chosen = np.nonzero(row >= threshold)[0]
+                cand_ids = np.concatenate([ids[j] for j in chosen]) if len(chosen) else np.array([], np.int64)
+                cand_sc = np.concatenate([np.full(len(ids[j]), scores[qi, j]) for j in chosen]) \
+                    if len(chosen) else np.array([])
+                if len(cand_ids) == 0:
+                    continue
+                sel = np.lexsort((cand_ids, -np.round(cand_sc, 9)))[:d]
+                out_k.extend([key] * len(sel))
+                out_r.extend(range(1, len(sel) + 1))
+                out_i.extend(cand_ids[sel].tolist())
+                out_s.extend(cand_sc[sel].tolist())
+            yield pd.DataFrame({"key": out_k, "rank": pd.array(out_r, dtype="int32"),
+                                "item_id": pd.array(out_i, dtype="int64"),
+                                "score": np.array(out_s, dtype=np.float64)})
+
+    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("rank", T.IntegerType()),
+                           T.StructField("item_id", T.LongType()), T.StructField("score", T.DoubleType())])
+    return query_keys.select("key").distinct().mapInPandas(top, schema)

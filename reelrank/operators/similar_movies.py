@@ -19,6 +19,7 @@ from reelrank.functions.columns import display_score, genre_set_key, rating_know
 from reelrank.operators import neighbors as nb
 from reelrank.operators.catalog import movie_positions
 from reelrank.operators.text import fit_tfidf
+from reelrank.session import ensure_checkpoint_dir
 
 
 # ---------------------------------------------------------------- genres
@@ -45,20 +46,40 @@ def genre_key_scores(members: DataFrame, left_keys: DataFrame | None = None) ->
         "key_a", "key_b", (F.col("shared") / F.sqrt(F.col("na") * F.col("nb"))).alias("score"))
 
 
+def genre_features(members: DataFrame) -> DataFrame:
+    """(key, feature, weight): 0/1 genre indicators of each genre-set key."""
+    return members.select("key").distinct().select(
+        "key", F.explode(F.filter(F.split("key", "[|]"), lambda g: g != "")).alias("feature"),
+        F.lit(1.0).alias("weight"))
+
+
+def genre_key_top(members: DataFrame, query_keys: DataFrame, depth: int) -> DataFrame:
+    """Per query key its best ``depth`` movies: dense key scoring, or the key join beyond its bound."""
+    top = nb.dense_key_top(members, genre_features(members), query_keys, depth, kernel="set")
+    if top is None:
+        scores = genre_key_scores(members, query_keys)
+        top = nb.key_top_candidates(members, scores, query_keys, depth)
+    return top
+
+
+def _materialised(df: DataFrame) -> DataFrame:
+    """Catalog-sized inputs read by several stages are written once to the checkpoint folder."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def genre_neighbors_all(movies: DataFrame, k: int = 10) -> DataFrame:
     """Every catalog movie's k most genre-similar other movies: (movie_id, rank, neighbor_id, score)."""
-    members = genre_members(movies)
-    scores = genre_key_scores(members)
-    top = nb.key_top_candidates(members, scores, members.select("key"), k + 1)
+    members = _materialised(genre_members(movies))
+    top = genre_key_top(members, members.select("key"), k + 1)
     return nb.expand_to_items(members, top, k).withColumnRenamed("item_id", "movie_id")
 
 
 def _genre_query_neighbors(movies: DataFrame, resolved: DataFrame, k: int) -> DataFrame:
     """``resolved`` is (query_id, item_id) of queries already tied to a catalog movie."""
-    members = genre_members(movies)
+    members = _materialised(genre_members(movies))
     q = resolved.join(members, "item_id")
-    scores = genre_key_scores(members, q.select("key"))
-    top = nb.key_top_candidates(members, scores, q.select("key"), k + 1)
+    top = genre_key_top(members, q.select("key"), k + 1)
     return nb.expand_to_queries(q, top, k)
 
 
@@ -89,23 +110,32 @@ def tfidf_members(corpus: DataFrame) -> DataFrame:
     return corpus.select(F.col("movie_id").alias("item_id"), F.col("genres").alias("key"))
 
 
-def _tfidf_scores(corpus: DataFrame, left_keys: DataFrame | None, kernel: str):
+def tfidf_key_top(corpus: DataFrame, members: DataFrame, query_keys: DataFrame, depth: int,
+                  kernel: str = "cosine", eligible=None) -> DataFrame:
+    """Per query key its best ``depth`` corpus movies by TF-IDF cosine or sigmoid kernel."""
     model = fit_tfidf(corpus)
     feats = model.weights.select(F.col("genres").alias("key"), F.col("term").alias("feature"),
                                  "weight")
-    dots = nb.key_pair_dots(feats, left_keys)
-    if kernel == "cosine":
-        return dots.select("key_a", "key_b", F.col("dot").alias("score")), 0.0
     v = float(max(model.n_terms, 1))
-    scores = dots.select("key_a", "key_b", F.tanh(F.col("dot") / v + 1.0).alias("score"))
-    return scores, math.tanh(1.0)
+    top = nb.dense_key_top(members, feats, query_keys, depth,
+                           kernel="sigmoid" if kernel == "sigmoid" else "dot", scale=v,
+                           eligible=eligible)
+    if top is not None:
+        return top
+    dots = nb.key_pair_dots(feats, query_keys)
+    if kernel == "cosine":
+        scores, zero = dots.select("key_a", "key_b", F.col("dot").alias("score")), 0.0
+    else:
+        scores = dots.select("key_a", "key_b", F.tanh(F.col("dot") / v + 1.0).alias("score"))
+        zero = math.tanh(1.0)
+    return nb.key_top_candidates(members, scores, query_keys, depth, zero, eligible)
 
 
 def tfidf_neighbors_all(corpus: DataFrame, k: int = 10) -> DataFrame:
     """Every corpus movie's k most TF-IDF-cosine-similar corpus movies."""
+    corpus = _materialised(corpus)
     members = tfidf_members(corpus)
-    scores, zero = _tfidf_scores(corpus, None, "cosine")
-    top = nb.key_top_candidates(members, scores, members.select("key"), k + 1, zero)
+    top = tfidf_key_top(corpus, members, members.select("key"), k + 1)
     return nb.expand_to_items(members, top, k).withColumnRenamed("item_id", "movie_id")
 
 
@@ -124,10 +154,10 @@ def tfidf_recommend(corpus: DataFrame, title_queries: DataFrame, kernel: str = "
     Returns (query_id, rank, movie_id, title, score) with the score rounded
     half to even to 6 decimals.
     """
+    corpus = _materialised(corpus)
     members = tfidf_members(corpus)
     q = match_base_titles(corpus, title_queries).join(members, "item_id")
-    scores, zero = _tfidf_scores(corpus, q.select("key"), kernel)
-    top = nb.key_top_candidates(members, scores, q.select("key"), k + 1, zero)
+    top = tfidf_key_top(corpus, members, q.select("key"), k + 1, kernel)
     res = nb.expand_to_queries(q, top, k)
     return (res.join(corpus.select(F.col("movie_id").alias("neighbor_id"), "title"), "neighbor_id")
             .select("query_id", "rank", F.col("neighbor_id").alias("movie_id"), "title",
@@ -142,15 +172,14 @@ def tfidf_cosine_reference_slice(corpus: DataFrame, title_queries: DataFrame, ca
     then only movies at corpus positions below ``cap`` stay; of those,
     ``offset - 1`` are skipped and the next ``k`` returned as ranks 1..k.
     """
+    corpus = _materialised(corpus)
     pos = movie_positions(corpus.select("movie_id")).withColumnRenamed("movie_id", "item_id")
-    members = tfidf_members(corpus).join(pos, "item_id")
+    members = _materialised(tfidf_members(corpus).join(pos, "item_id"))
     q = match_base_titles(corpus, title_queries).join(members.select("item_id", "key"), "item_id")
-    scores, zero = _tfidf_scores(corpus, q.select("key"), "cosine")
-    first = (nb.key_top_candidates(members, scores, q.select("key"), 1, zero)
+    first = (tfidf_key_top(corpus, members, q.select("key"), 1)
              .select("key", F.col("item_id").alias("first_id")))
     depth = offset + k + 1
-    elig = nb.key_top_candidates(members, scores, q.select("key"), depth, zero,
-                                 eligible=F.col("pos") < cap)
+    elig = tfidf_key_top(corpus, members, q.select("key"), depth, eligible=F.col("pos") < cap)
     kept = (elig.join(first, "key").filter(F.col("item_id") != F.col("first_id"))
             .drop("first_id"))
     from pyspark.sql import Window

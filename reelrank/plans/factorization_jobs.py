@@ -15,7 +15,7 @@ from reelrank.operators.ratings import user_title_cells
 from reelrank.plans.shape import shape
 from reelrank.session import ensure_checkpoint_dir, new_work_dir
 from reelrank.sources import tables as T
-from reelrank.sources.csv_files import write_wide_matrix
+from reelrank.sources.csv_files import column_positions, header_line, write_lines, write_wide_matrix
 
 # Epochs and strata used by the registered training jobs.
 TRAIN_EPOCHS = 3
@@ -151,35 +151,35 @@ def mf_train_recommend(spark: SparkSession, folder: str, out_dir: str | None = N
                        threshold: float = 3.5) -> DataFrame:
     """Train, predict every user-by-movie cell, flag predictions above 3.5 and write matrices.
 
-    Writes three wide CSV matrices (observed with 0 where unrated, predicted,
-    and 0/1 flags), one line per user and one column per movie id, under
-    ``out_dir`` (a fresh folder below the checkpoint folder by default), and
-    returns the long-form result.
+    Writes three wide CSV matrices under ``out_dir`` (a fresh folder below the
+    checkpoint folder by default): ``observed`` (cell means, 0 where unrated),
+    ``predicted`` and ``recommend`` (0/1), one line per user and one column per
+    movie id. Returns the long-form predictions for every cell.
     """
     ensure_checkpoint_dir(spark)
-    cells = _cells(spark, folder)
+    cells = _cells(spark, folder).checkpoint(eager=True)
     model, _ = mf.train(cells, epochs=TRAIN_EPOCHS, blocks=TRAIN_BLOCKS)
-    full = mf.complete_matrix(model, cells, threshold).checkpoint(eager=True)
     out_dir = out_dir or new_work_dir(spark, "mf-matrices")
-    items = [r[0] for r in model.items().select("movie_id").orderBy("movie_id").collect()]
-    write_wide_matrix(full.filter(F.col("observed").isNotNull()), "user_id", "movie_id", "observed",
-                      items, f"{out_dir}/observed")
-    write_wide_matrix(full, "user_id", "movie_id", "prediction", items, f"{out_dir}/predicted")
-    write_wide_matrix(full.withColumn("flag", F.col("recommend").cast("double")), "user_id",
-                      "movie_id", "flag", items, f"{out_dir}/recommend")
-    return shape(full, "user_id bigint, movie_id bigint, observed double, dot double, "
-                       "prediction double, recommend int")
+    positions = column_positions(model.items(), "movie_id")
+    header = header_line(positions, "movie_id", "userId")
+    write_wide_matrix(cells, "user_id", "movie_id", "rating", positions, f"{out_dir}/observed")
+    lines = mf.prediction_lines(model, threshold)
+    write_lines(spark, header, lines.select("k", F.col("predicted").alias("line")), f"{out_dir}/predicted")
+    write_lines(spark, header, lines.select("k", F.col("flags").alias("line")), f"{out_dir}/recommend")
+    return shape(mf.complete_matrix(model, cells, threshold),
+                 "user_id bigint, movie_id bigint, observed double, dot double, "
+                 "prediction double, recommend int")
 
 
 def observed_matrix_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the observed user-by-title matrix as a wide CSV; return its lines.
 
-    One column per distinct catalog title (in title order), 0 where unrated;
-    cells average repeated ratings and merge movies sharing a title.
+    One column per distinct catalog title with a cell (in title order), 0
+    where unrated; cells average repeated ratings and merge movies sharing a
+    title.
     """
     ensure_checkpoint_dir(spark)
-    cells = user_title_cells(T.ratings(spark, folder), T.movies(spark, folder))
-    titles = [r[0] for r in cells.select("title").distinct().orderBy("title").collect()]
+    cells = user_title_cells(T.ratings(spark, folder), T.movies(spark, folder)).checkpoint(eager=True)
     out_dir = out_dir or new_work_dir(spark, "observed-matrix")
-    write_wide_matrix(cells, "user_id", "title", "rating", titles, out_dir)
+    write_wide_matrix(cells, "user_id", "title", "rating", column_positions(cells, "title"), out_dir)
     return spark.read.text(out_dir)
