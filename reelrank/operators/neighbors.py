@@ -161,7 +161,10 @@ def top_k_item_pairs(pairs: DataFrame, universe: DataFrame, queries: DataFrame,
     candidates, ``queries`` is (a) of the items needing a list.
     Returns (a, rank, b, score).
     """
-    qp = pairs.join(queries.select("a").distinct(), "a", "left_semi")
+    from reelrank.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(pairs.sparkSession)
+    # The scored pairs feed both the negative-score count and the ranking: write them once.
+    qp = pairs.join(queries.select("a").distinct(), "a", "left_semi").checkpoint(eager=True)
     neg = (qp.filter(rank_score("score") < 0).groupBy("a").agg(F.count(F.lit(1)).alias("c"))
            .agg(F.max("c").alias("m")).first()["m"] or 0)
     pool = lowest_ids(universe, "item_id", k + 1 + int(neg))

@@ -104,7 +104,7 @@ def rating_knn_recommend_frames(movies: DataFrame, ratings: DataFrame,
                                 more_than: int = 80) -> DataFrame:
     """Fuzzy-match each title query, then list the match's rating-vector neighbours."""
     matched = matching.title_match(movies, title_queries).select(
-        "query_id", F.col("movie_id").alias("matched_movie_id"))
+        "query_id", F.col("movie_id").alias("matched_movie_id")).checkpoint(eager=True)
     top = sm.rating_knn_for_movies(ratings, matched.select(F.col("matched_movie_id").alias("movie_id")),
                                    k, more_than)
     res = matched.join(top, matched["matched_movie_id"] == top["a"])
