@@ -218,13 +218,15 @@ def rating_neighbors_all(ratings: DataFrame, k: int = 10, more_than: int = 80) -
 
 
 def rating_knn_for_movies(ratings: DataFrame, query_movies: DataFrame, k: int = 10,
-                          more_than: int = 80) -> DataFrame:
+                          more_than: int = 80, cells: DataFrame | None = None) -> DataFrame:
     """Rating-vector neighbours of the given movies: (a, rank, b, score).
 
     Only the query movies are scored on the left of the user join, so the
-    join grows with the queries, not with all pairs of movies.
+    join grows with the queries, not with all pairs of movies. ``cells`` can
+    pass already computed active-user cells.
     """
-    cells = active_rating_cells(ratings, more_than)
+    if cells is None:
+        cells = active_rating_cells(ratings, more_than)
     items = cells.select(F.col("movie_id").alias("item_id")).distinct()
     qm = query_movies.select(F.col("movie_id").alias("a")).distinct().join(
         items.select(F.col("item_id").alias("a")), "a", "left_semi")
