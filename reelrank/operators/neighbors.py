@@ -243,9 +243,10 @@ def dense_key_top(members: DataFrame, features: DataFrame, query_keys: DataFrame
         counts = np.array([len(x) for x in ids])
         for pdf in batches:
             out_k, out_r, out_i, out_s = [], [], [], []
-            rows = [pos[k] for k in pdf["key"]]
-            if not rows:
+            present = [k for k in pdf["key"] if k in pos]
+            if not present:
                 continue
+            rows = [pos[k] for k in present]
             dots = m[rows] @ m.T
             if kern == "set":
                 denom = np.sqrt(np.outer(sizes[rows], sizes))
@@ -255,7 +256,7 @@ def dense_key_top(members: DataFrame, features: DataFrame, query_keys: DataFrame
             else:
                 scores = dots
             ranked = np.round(scores, 9)
-            for qi, key in enumerate(pdf["key"]):
+            for qi, key in enumerate(present):
                 row = ranked[qi]
                 order = np.argsort(-row, kind="stable")
                 cum = np.cumsum(counts[order])
