@@ -11,7 +11,7 @@ Two shapes of data occur:
   from an equi-join on the user, salted so one very active user is spread
   over several tasks.
 
-Zero scores count: the reference ranks every candidate, so movies sharing
+Zero scores count: every candidate is ranked, so movies sharing
 nothing with the query fill a short list in movie_id order. The fill is exact
 without scoring all pairs. With non-negative scores, the true top k can only
 contain, per key, that key's k + 1 lowest member ids, and among zero-score

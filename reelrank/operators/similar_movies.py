@@ -166,7 +166,7 @@ def tfidf_recommend(corpus: DataFrame, title_queries: DataFrame, kernel: str = "
 
 def tfidf_cosine_reference_slice(corpus: DataFrame, title_queries: DataFrame, cap: int = 15951,
                                  offset: int = 2, k: int = 7) -> DataFrame:
-    """The printed TF-IDF list of the original script.
+    """The TF-IDF cosine list in the legacy printed layout.
 
     The full ranking includes the matched movie. Its first entry is dropped,
     then only movies at corpus positions below ``cap`` stay; of those,

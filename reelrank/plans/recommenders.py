@@ -56,7 +56,7 @@ def tfidf_sigmoid_recommend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tfidf_cosine_reference_slice(spark: SparkSession, folder: str) -> DataFrame:
-    """The TF-IDF cosine list as the original script printed it."""
+    """The TF-IDF cosine list in the legacy printed layout (ranks 3 to 9, capped by position)."""
     df = sm.tfidf_cosine_reference_slice(_corpus(spark, folder), T.title_queries(spark, folder))
     return shape(df, RANKED)
 
