@@ -100,8 +100,9 @@ def approx_heavy_movies(ratings: DataFrame, min_share: float = 0.01, counters: i
 def approx_genre_neighbors(members: DataFrame, k: int = 10, bands: int = 32, rows: int = 2) -> DataFrame:
     """Near-best genre-set neighbours; candidate key pairs come from MinHash bands.
 
-    ``members`` is (item_id, key) with the sorted genre-set key. Every
-    returned pair carries its exact similarity.
+    ``members`` is (item_id, key) with the sorted genre-set key. Movies with
+    a non-empty genre set get a list; every returned pair carries its exact
+    similarity.
     """
     keys = members.select("key").distinct().select(
         "key", F.filter(F.split("key", "[|]"), lambda g: g != "").alias("g"))
@@ -119,8 +120,9 @@ def approx_genre_neighbors(members: DataFrame, k: int = 10, bands: int = 32, row
               .join(sets.select(F.col("key").alias("key_b"), F.col("g").alias("gb")), "key_b")
               .select("key_a", "key_b", (F.size(F.array_intersect("ga", "gb"))
                                          / F.sqrt(F.size("ga") * F.size("gb"))).alias("score")))
-    top = nb.key_top_candidates(members, scored, members.select("key"), k + 1)
-    return nb.expand_to_items(members, top, k).withColumnRenamed("item_id", "movie_id")
+    listed = members.filter(F.col("key") != "")
+    top = nb.key_top_candidates(members, scored, listed.select("key"), k + 1)
+    return nb.expand_to_items(listed, top, k).withColumnRenamed("item_id", "movie_id")
 
 
 # --------------------------------------------------------- rating SimHash
