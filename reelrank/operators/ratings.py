@@ -281,3 +281,31 @@ WITH c AS (
   GROUP BY r.user_id, m.title)
 SELECT avg(rating) AS mu, count(*) AS n_cells FROM c WHERE rating > 0
 """
+
+
+def movie_rating_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per catalog movie with known genres: the sum of its known ratings, truncated too.
+
+    Every ratings row counts (repeats and out-of-range values included); null
+    and NaN ratings add nothing to the total but count in ``n_rows``. Ratings
+    are summed per movie before the join, so a movie holding a tenth of all
+    rows is pre-aggregated on the map side.
+    """
+    per_movie = ratings.groupBy("movie_id").agg(
+        F.coalesce(F.sum(F.when(rating_known(), F.col("rating"))), F.lit(0.0)).alias("total"),
+        F.count(F.lit(1)).alias("n_rows"))
+    known = movies.filter(F.col("genres").isNotNull()).select("movie_id", "genres")
+    return known.join(per_movie, "movie_id").select(
+        "movie_id", "genres", "total", F.col("total").cast("long").alias("total_int"), "n_rows")
+
+
+MOVIE_RATING_TOTALS_SQL = """
+SELECT m.movie_id, m.genres,
+       coalesce(sum(r.rating) FILTER (WHERE r.rating IS NOT NULL AND NOT isnan(r.rating)), 0.0) AS total,
+       trunc(coalesce(sum(r.rating) FILTER (WHERE r.rating IS NOT NULL AND NOT isnan(r.rating)), 0.0))::BIGINT
+         AS total_int,
+       count(*) AS n_rows
+FROM ratings r JOIN movies m USING (movie_id)
+WHERE m.genres IS NOT NULL
+GROUP BY m.movie_id, m.genres
+"""

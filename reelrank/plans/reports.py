@@ -75,6 +75,12 @@ def user_title_cells(spark: SparkSession, folder: str) -> DataFrame:
     return shape(df, "user_id bigint, title string, rating double, n bigint")
 
 
+def movie_rating_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of ratings per catalog movie with known genres, also truncated."""
+    df = R.movie_rating_totals(T.ratings(spark, folder), T.movies(spark, folder))
+    return shape(df, "movie_id bigint, genres string, total double, total_int bigint, n_rows bigint")
+
+
 def global_mean_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Mean of the positive user-by-title cells."""
     df = R.global_mean_rating(T.ratings(spark, folder), T.movies(spark, folder))

@@ -21,6 +21,7 @@ CASES = [
     (reports.movie_user_cells, R.MOVIE_USER_CELLS_SQL),
     (reports.user_title_cells, R.USER_TITLE_CELLS_SQL),
     (reports.global_mean_rating, R.GLOBAL_MEAN_RATING_SQL),
+    (reports.movie_rating_totals, R.MOVIE_RATING_TOTALS_SQL),
     (reports.duplicate_titles, catalog.DUPLICATE_TITLES_SQL),
     (reports.genre_multi_hot, catalog.GENRE_MULTI_HOT_SQL),
     (reports.genre_substring_flags, catalog.GENRE_SUBSTRING_FLAGS_SQL),
