@@ -148,13 +148,15 @@ def match_base_titles(corpus: DataFrame, title_queries: DataFrame) -> DataFrame:
 
 
 def tfidf_recommend(corpus: DataFrame, title_queries: DataFrame, kernel: str = "cosine",
-                    k: int = 7) -> DataFrame:
+                    k: int = 7, materialise: bool = True) -> DataFrame:
     """Per title query, the k corpus movies most similar to the matched one.
 
     Returns (query_id, rank, movie_id, title, score) with the score rounded
-    half to even to 6 decimals.
+    half to even to 6 decimals. Pass ``materialise=False`` for a corpus that
+    is already materialised.
     """
-    corpus = _materialised(corpus)
+    if materialise:
+        corpus = _materialised(corpus)
     members = tfidf_members(corpus)
     q = match_base_titles(corpus, title_queries).join(members, "item_id")
     top = tfidf_key_top(corpus, members, q.select("key"), k + 1, kernel)

@@ -153,11 +153,13 @@ def near_duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
 def recommend_all_frames(movies: DataFrame, ratings: DataFrame, title_queries: DataFrame,
                          id_queries: DataFrame) -> DataFrame:
     """Union of the four neighbour recommenders, each row tagged with its method."""
-    corpus = text.tfidf_corpus(ratings, movies)
+    from reelrank.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(movies.sparkSession)
+    corpus = text.tfidf_corpus(ratings, movies).checkpoint(eager=True)
     cols = ["query_id", "rank", "movie_id", "title", "score"]
     parts = [
-        ("tfidf_cosine", sm.tfidf_recommend(corpus, title_queries, "cosine")),
-        ("tfidf_sigmoid", sm.tfidf_recommend(corpus, title_queries, "sigmoid")),
+        ("tfidf_cosine", sm.tfidf_recommend(corpus, title_queries, "cosine", materialise=False)),
+        ("tfidf_sigmoid", sm.tfidf_recommend(corpus, title_queries, "sigmoid", materialise=False)),
         ("genre_knn", sm.genre_knn_recommend(movies, id_queries)),
         ("rating_knn", rating_knn_recommend_frames(movies, ratings, title_queries)),
     ]
