@@ -53,7 +53,7 @@ def keep_benchmark_out(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def to_token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's byte-level BPE ids, as unsigned 32-bit integers, and the text that they decode to."""
     ranks = jobs.tokenizer_file("byte_bpe_50k.tiktoken")
-    tokens = bpe.decode(bpe.encode(docs, ranks, jobs.SPLIT_PATTERN), ranks)
+    tokens = bpe.encode(docs, ranks, jobs.SPLIT_PATTERN, decoded_col="decoded")
     return tokens.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.col("decoded").cast("string").alias("text"))
 
 

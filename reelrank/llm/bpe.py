@@ -1,7 +1,7 @@
 """Byte-level BPE over a corpus: every distinct word is encoded once.
 
-1. Documents are dealt into blocks of bounded size. Each block lists its
-   distinct pre-tokens, bucketed by hash.
+1. Documents are dealt into blocks of bounded size, packed for the way. Each
+   block lists its distinct pre-tokens, bucketed by hash.
 2. The buckets of all blocks are shuffled by word, so every copy of a word
    meets in one task, which encodes it once and sends the ids back.
 3. Each block joins the ids to its pre-tokens and lines them up by position.
@@ -13,22 +13,23 @@ joins ids with the table of token bytes, whose size is the vocabulary's.
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
 
-import base64
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
 import zstandard
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from reelrank.llm.tables import shuffle_partitions, text_blocks
 from reelrank.session import ship_package
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 # A byte that no UTF-8 text holds separates packed words.
 BREAK = b"\xff"
 
@@ -50,46 +51,75 @@ def _token_bytes(table: bytes) -> dict[int, bytes]:
 
 
 def _pack(parts: list[bytes]) -> bytes:
-    return zstandard.compress(BREAK.join(parts), 1)
+    return zstandard.compress(BREAK.join(parts), 3)
 
 
-def _pack_ids(words: list[np.ndarray]) -> bytes:
-    lengths = np.fromiter(map(len, words), "<u4", len(words))
-    return zstandard.compress(np.concatenate([np.array([len(words)], "<u4"), lengths, *words]).tobytes(), 1)
+def _pack_ids(words: list[np.ndarray], kind: str) -> bytes:
+    lengths = np.fromiter(map(len, words), "<u4", len(words)).tobytes()
+    return zstandard.compress(len(words).to_bytes(4, "little") + lengths + np.concatenate(words).astype(kind).tobytes(), 3)
 
 
-def _unpack_ids(packed: bytes) -> Iterator[bytes]:
+def _unpack_ids(packed: bytes, kind: str) -> Iterator[bytes]:
     """The ids of each word as little-endian unsigned 32-bit integers."""
     data = zstandard.decompress(packed)
     n = int.from_bytes(data[:4], "little")
-    ends = 4 * (np.cumsum(np.frombuffer(data, "<u4", n, 4), dtype=np.int64) + n + 1)
-    start = 4 * (n + 1)
-    for end in ends.tolist():
-        yield data[start:end]
+    ids = np.frombuffer(data, kind, offset=4 * (n + 1)).astype("<u4").tobytes()
+    start = 0
+    for end in (4 * np.cumsum(np.frombuffer(data, "<u4", n, 4), dtype=np.int64)).tolist():
+        yield ids[start:end]
         start = end
 
 
+def _pack_table(table: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as stream:
+        stream.write_table(table)
+    return out.getvalue().to_pybytes()
+
+
+def _texts(blocks: pa.Table) -> Iterator[pa.Table]:
+    """The documents of a block, one packed part after the other."""
+    for part in blocks["docs"]:
+        yield pa.ipc.open_stream(part.as_buffer()).read_all()
+
+
+def _decoded(ids: bytes, table: bytes) -> bytes:
+    return b"".join(map(_token_bytes(table).__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 def encode(docs: DataFrame, rank_table: bytes, split_pattern: str, id_col: str = "doc_id", text_col: str = "text",
-           block_bytes: int = BLOCK_BYTES) -> DataFrame:
+           decoded_col: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``(id, ids)``: each text's token ids as little-endian unsigned 32-bit integers, one after the other.
 
     ``rank_table`` is the content of a rank file: a base64 token and its rank
     per line. Every match of ``split_pattern`` is encoded by itself; there are
     no special tokens. Null and empty texts have no ids. Repeated rows are each
-    returned; no documents give no rows; further columns are ignored.
+    returned; no documents give no rows; further columns are ignored. With
+    ``decoded_col``, the same tasks also add what :func:`decode` gives.
     """
     ship_package(docs.sparkSession)
     blocks = text_blocks(docs, text_col, block_bytes)
     buckets = shuffle_partitions(docs.sparkSession)
-    dealt = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-             .withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)).cast("int"))
-             .repartition(max(blocks, buckets), "block"))
-    pretokens = regex.compile(split_pattern)
+    texts = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+             .withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)).cast("int")))
+    pretokens, kind = regex.compile(split_pattern), "<u2" if len(_ranks(rank_table)) <= 1 << 16 else "<u4"
+
+    def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.take(pa.array(np.argsort(batch["block"].to_numpy(), kind="stable")))
+            numbers, first = np.unique(batch["block"].to_numpy(), return_index=True)
+            cuts = [*first.tolist(), len(batch)]
+            for number, low, high in zip(numbers.tolist(), cuts, cuts[1:]):
+                docs = _pack_table(pa.Table.from_batches([batch.slice(low, high - low).select(["id", "text"])]))
+                yield pa.record_batch([pa.array([number], pa.int32()), pa.array([docs], pa.binary())], names=["block", "docs"])
+
+    dealt = texts.mapInArrow(pack_blocks, "block int, docs binary").repartition(max(blocks, buckets), "block")
 
     def distinct_words(block: pa.Table) -> pa.Table:
         words: set[str] = set()
-        for text in block["text"].to_pylist():
-            words.update(pretokens.findall(text))
+        for docs in _texts(block):
+            for text in docs["text"]:
+                words.update(pretokens.findall(text.as_py()))
         dealt_words: list[list[bytes]] = [[] for _ in range(buckets)]
         for word in sorted(words):
             word = word.encode()
@@ -107,23 +137,31 @@ def encode(docs: DataFrame, rank_table: bytes, split_pattern: str, id_col: str =
                 for word in words:
                     if word not in known:
                         known[word] = np.array(encoder.encode_ordinary(word.decode()), "<u4")
-                out.append(_pack_ids([known[word] for word in words]))
+                out.append(_pack_ids([known[word] for word in words], kind))
             yield pa.record_batch([batch["block"], batch["words"], pa.array(out, pa.binary())], names=["block", "words", "ids"])
 
+    id_type = docs.select(id_col).schema[0].dataType
+    columns = pa.schema([("id", to_arrow_type(id_type)), ("ids", pa.binary()), *([("decoded", pa.binary())] if decoded_col else [])])
+
     def line_up(block: pa.Table, words: pa.Table) -> pa.Table:
         known: dict[str, bytes] = {}
-        for packed, ids in zip(words["words"].to_pylist(), words["ids"].to_pylist()):
-            known.update(zip(zstandard.decompress(packed).decode("latin-1").split("\xff"), _unpack_ids(ids)))
-        known = {word.encode("latin-1").decode(): ids for word, ids in known.items()}
-        ids = [b"".join(map(known.__getitem__, pretokens.findall(text))) for text in block["text"].to_pylist()]
-        return pa.table([block["id"], pa.array(ids, pa.binary())], names=["id", "ids"])
+        for packed, ids in zip(words["words"], words["ids"]):
+            known.update(zip(map(bytes.decode, zstandard.decompress(packed.as_py()).split(BREAK)), _unpack_ids(ids.as_py(), kind)))
+        parts = []
+        for docs in _texts(block):
+            ids = [b"".join(map(known.__getitem__, pretokens.findall(text.as_py()))) for text in docs["text"]]
+            found = [docs["id"].combine_chunks(), pa.array(ids, pa.binary())]
+            if decoded_col:
+                found.append(pa.array([_decoded(x, rank_table) for x in ids], pa.binary()))
+            parts.append(pa.table(found, schema=columns))
+        return pa.concat_tables(parts) if parts else columns.empty_table()
 
     encoded = (dealt.groupBy("block").applyInArrow(distinct_words, "block int, bucket int, words binary")
                .repartition("bucket").select("block", "words")
                .mapInArrow(encode_words, "block int, words binary, ids binary"))
-    id_type = docs.select(id_col).schema[0].dataType.simpleString()
-    return (dealt.groupBy("block").cogroup(encoded.groupBy("block"))
-            .applyInArrow(line_up, f"id {id_type}, ids binary").withColumnRenamed("id", id_col))
+    found = (dealt.groupBy("block").cogroup(encoded.groupBy("block"))
+             .applyInArrow(line_up, f"id {id_type.simpleString()}, ids binary" + ", decoded binary" * bool(decoded_col)))
+    return found.toDF(id_col, "ids", *([decoded_col] if decoded_col else []))
 
 
 def decode(tokens: DataFrame, rank_table: bytes, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
@@ -133,7 +171,6 @@ def decode(tokens: DataFrame, rank_table: bytes, ids_col: str = "ids", bytes_col
 
     @F.pandas_udf("binary")
     def to_bytes(ids):
-        token = _token_bytes(rank_table).__getitem__
-        return ids.map(lambda x: None if x is None else b"".join(map(token, np.frombuffer(x, "<u4").tolist())))
+        return ids.map(lambda x: None if x is None else _decoded(x, rank_table))
 
     return tokens.withColumn(bytes_col, to_bytes(F.col(ids_col)))

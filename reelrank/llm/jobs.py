@@ -40,7 +40,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the bytes that they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    tokens = bpe.decode(bpe.encode(read(spark, folder, "documents"), ranks, SPLIT_PATTERN), ranks)
+    tokens = bpe.encode(read(spark, folder, "documents"), ranks, SPLIT_PATTERN, decoded_col="decoded")
     return tokens.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -22,6 +22,8 @@ def test_byte_bpe_equals_library_and_decodes(spark):
         found = bpe.decode(bpe.encode(frame(spark), table, jobs.SPLIT_PATTERN, block_bytes=block_bytes), table).collect()
         got = sorted((row.doc_id, np.frombuffer(row.ids, "<u4").tolist(), bytes(row.decoded).decode()) for row in found)
         assert got == sorted((row[0], library.encode_ordinary(row[1] or ""), row[1] or "") for row in rows())
+    both = bpe.encode(frame(spark), table, jobs.SPLIT_PATTERN, decoded_col="bytes")
+    assert sorted((row.doc_id, bytes(row.bytes).decode()) for row in both.collect()) == sorted((row[0], row[1] or "") for row in rows())
     assert bpe.encode(frame(spark, []), table, jobs.SPLIT_PATTERN).count() == 0
 
 
