@@ -20,9 +20,11 @@ import struct
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window, functions as F
 from tokenizers import Tokenizer
@@ -34,7 +36,9 @@ from reelrank.session import ship_package
 TAIL = "<QQQ8s"
 MARK = b"TOKENEF1"
 # Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
+# Bytes of text encoded together; a longer text is encoded by itself.
+TEXT_AT_ONCE = 4 << 20
 # Ids read at once; a longer document is read by itself.
 IDS_AT_ONCE = 1 << 20
 
@@ -49,24 +53,42 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
 class WordTokenizer:
     """Ids of texts from a tokenizer whose words end at spaces, encoding each word once.
 
-    It suits tokenizers that drop white space and split there before merging:
-    the ids of a text are then those of its parts between spaces.
+    It suits tokenizers that drop white space and the case of letters, and split
+    at spaces before merging: the ids of a text are then those of its parts between spaces.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.forget()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as unsigned 32-bit integers."""
-        split = [text.split(" ") for text in texts]
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def numbers(self, words: list[str]) -> np.ndarray:
+        """The place of each distinct word among those known, after encoding the new ones."""
         if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
-        new = list({word for words in split for word in words if word not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.forget()
+        new = [word for word in words if word not in self.known]
+        if new:
+            found = [x.ids for low in range(0, len(new), 10_000)
+                     for x in self.tokenizer.encode_batch_fast(new[low:low + 10_000], add_special_tokens=False)]
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.lengths = np.append(self.lengths, np.fromiter(map(len, found), np.int64, len(found)))
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after the other, and how many each has."""
+        split = pc.split_pattern(pc.ascii_lower(texts), " ")
+        words = split.flatten().dictionary_encode()
+        word = self.numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        lengths = self.lengths[word]
+        ends = np.cumsum(lengths)
+        ids = self.ids[np.repeat((np.cumsum(self.lengths) - self.lengths)[word] - ends + lengths, lengths) + np.arange(lengths.sum())]
+        last = np.cumsum(split.value_lengths().to_numpy(zero_copy_only=False))
+        return ids, np.diff(np.append(0, ends)[last], prepend=0)
 
 
 @lru_cache(maxsize=1)
@@ -90,18 +112,21 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                .where("id is not null").repartitionByRange("id").sortWithinPartitions("id", "text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder = _tokenizer(tokenizer)
         store, root = file_system(folder)
         store.create_dir(root, recursive=True)
         path, ids, lengths = f"{root}/{uuid.uuid4().hex}.tokens", [], []
         with store.open_output_stream(path) as out:
             for batch in batches:
                 ids.append(batch["id"].to_numpy())
-                for low in range(0, len(batch), 256):
-                    texts = encoder.encode(batch["text"].slice(low, 256).to_pylist())
-                    lengths.append(np.fromiter((len(x) // 4 + 1 for x in texts), np.int64, len(texts)))
-                    tokens = np.frombuffer(b"".join(x + end for x in texts), "<u4")
-                    out.write(tokens.astype(f"<u{width}").tobytes())
+                size = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
+                low = 0
+                while low < len(batch):
+                    high = max(low + 1, int(np.searchsorted(size, (size[low - 1] if low else 0) + TEXT_AT_ONCE, "right")))
+                    tokens, counts = encoder.encode(batch["text"].slice(low, high - low))
+                    out.write(np.insert(tokens, np.cumsum(counts), end_id).astype(f"<u{width}").tobytes())
+                    lengths.append(counts + 1)
+                    low = high
             ids = np.concatenate(ids) if ids else np.zeros(0, np.int64)
             bounds = np.concatenate(([0], np.cumsum(np.concatenate(lengths)))) if lengths else np.zeros(1, np.int64)
             code = EliasFano.of(bounds).to_bytes()
