@@ -150,10 +150,10 @@ def title_match_score(q_norm: Column, q_sorted: Column, t_norm: Column, t_sorted
 # ------------------------------------------------------------------ times
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
-_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2})|T([0-9]{2}):([0-9]{2}):([0-9]{2})Z)$"
+_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-5][0-9])|T([0-9]{2}):([0-9]{2}):([0-5][0-9])Z)$"
 
-# Unix seconds are accepted up to this many digits (beyond year 5000).
-MAX_EPOCH_DIGITS = 11
+# The last whole Unix second that a timestamp in microseconds can hold.
+LAST_SECOND = (2**63 - 1) // 10**6
 
 
 def parse_utc_time(text: str | Column) -> Column:
@@ -164,7 +164,7 @@ def parse_utc_time(text: str | Column) -> Column:
     Nothing depends on the session time zone.
     """
     t = col(text)
-    digits = t.rlike(f"^[0-9]{{1,{MAX_EPOCH_DIGITS}}}$")
+    digits = t.rlike("^[0-9]+$") & (t.try_cast("long") <= LAST_SECOND)
     epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
     seconds = F.when(digits, F.timestamp_add("SECOND", t.try_cast("long"), epoch))
 

@@ -1,6 +1,6 @@
 """Approximate summaries and approximate neighbour search.
 
-* distinct raters per movie: HyperLogLog sketches (``hll_sketch_agg``);
+* distinct raters per movie: theta sketches, which do not depend on row order;
 * rating quantiles per movie: Greenwald-Khanna (``percentile_approx``);
 * heavy movies: one pass of mergeable Misra-Gries summaries, k counters per
   task, so memory is bounded whatever the data size;
@@ -24,15 +24,15 @@ from reelrank.session import ensure_checkpoint_dir, ship_package
 
 
 def approx_distinct_raters(ratings: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Estimated distinct users per movie from a mergeable HLL sketch.
+    """Estimated distinct users per movie from a mergeable theta sketch.
 
-    The DataSketches HLL sketch keeps an exact list of hashed ids while a
-    group is small and switches to 2^lg_k registers beyond (relative standard
-    error about 1.04 / sqrt(2^lg_k), 0.8% at lg_k = 14), so memory per movie
-    stays bounded and sketches merge before the shuffle.
+    A theta sketch keeps the 2^lg_k smallest hashes of the ids, so small groups
+    are exact, the estimate is the same in any row order, and memory per movie is
+    bounded (relative standard error about 1 / sqrt(2^lg_k), 0.8% at lg_k = 14).
+    Sketches merge before the shuffle.
     """
     return ratings.groupBy("movie_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("estimate"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("user_id", lg_k)).cast("double").alias("estimate"))
 
 
 def approx_rating_quantiles(ratings: DataFrame, accuracy: int = 10_000) -> DataFrame:

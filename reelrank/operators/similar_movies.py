@@ -195,6 +195,17 @@ def tfidf_cosine_reference_slice(corpus: DataFrame, title_queries: DataFrame, ca
                     display_score("score").alias("score")))
 
 
+def tfidf_sigmoid_reference_slice(corpus: DataFrame, title_queries: DataFrame, skip: int = 2, k: int = 7) -> DataFrame:
+    """Places ``skip + 1`` to ``skip + k`` of the sigmoid ranking that includes the matched movie itself."""
+    corpus = _materialised(corpus)
+    members = tfidf_members(corpus)
+    q = match_base_titles(corpus, title_queries).join(members, "item_id").select("query_id", "key")
+    top = tfidf_key_top(corpus, members, q.select("key"), skip + k, "sigmoid").filter(F.col("rank") > skip)
+    return (q.join(top, "key").join(corpus.select(F.col("movie_id").alias("item_id"), "title"), "item_id")
+            .select("query_id", (F.col("rank") - skip).alias("rank"), F.col("item_id").alias("movie_id"), "title",
+                    display_score("score").alias("score")))
+
+
 # --------------------------------------------------------------- ratings
 
 def active_rating_cells(ratings: DataFrame, more_than: int = 80) -> DataFrame:

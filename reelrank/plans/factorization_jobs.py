@@ -17,9 +17,8 @@ from reelrank.session import ensure_checkpoint_dir, new_work_dir
 from reelrank.sources import tables as T
 from reelrank.sources.csv_files import column_positions, header_line, write_lines, write_wide_matrix
 
-# Epochs and strata used by the registered training jobs.
-TRAIN_EPOCHS = 3
-TRAIN_BLOCKS = 4
+# Epochs of the training jobs.
+TRAIN_EPOCHS = 6
 
 FACTORS = "side string, key bigint, bias double, factors array<double>, mu double"
 
@@ -71,19 +70,19 @@ def mf_epoch(spark: SparkSession, folder: str) -> DataFrame:
     """One epoch of stratified SGD from the seeded start; the updated factors and biases."""
     ensure_checkpoint_dir(spark)
     cells = _cells(spark, folder).checkpoint(eager=True)
-    model = mf.sgd_epoch(mf.initial_model(cells), cells, blocks=TRAIN_BLOCKS)
+    model = mf.sgd_epoch(mf.initial_model(cells), cells, blocks=mf.block_count(cells.count()))
     return _factor_rows(model)
 
 
 def mf_training_history(spark: SparkSession, folder: str, epochs: int = TRAIN_EPOCHS) -> DataFrame:
     """Cost and RMSE on the training cells after each epoch."""
     ensure_checkpoint_dir(spark)
-    _, history = mf.train(_cells(spark, folder), epochs=epochs, blocks=TRAIN_BLOCKS)
+    _, history = mf.train(_cells(spark, folder), epochs=epochs)
     return mf.history_frame(spark, history)
 
 
 def holdout_rmse(ratings: DataFrame, movies: DataFrame, epochs: int = TRAIN_EPOCHS,
-                 blocks: int = TRAIN_BLOCKS) -> DataFrame:
+                 blocks: int | None = None) -> DataFrame:
     """Train on each user's earlier ratings; RMSE on their latest against a global-mean baseline.
 
     Test cells whose user or movie the model never saw fall back to mu plus
@@ -119,14 +118,14 @@ def mf_user_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     ensure_checkpoint_dir(spark)
     ratings = T.ratings(spark, folder)
     model, _ = mf.train(mf.training_cells(ratings, T.movies(spark, folder)),
-                        epochs=TRAIN_EPOCHS, blocks=TRAIN_BLOCKS)
+                        epochs=TRAIN_EPOCHS)
     rated = ratings.select("user_id", "movie_id").distinct()
     return shape(mf.user_top_k(model, rated, k),
                  "user_id bigint, rank int, movie_id bigint, prediction double")
 
 
 def resume_training(cells: DataFrame, model_dir: str, epochs: int = TRAIN_EPOCHS,
-                    blocks: int = TRAIN_BLOCKS) -> mf.MFModel:
+                    blocks: int | None = None) -> mf.MFModel:
     """Train to ``epochs`` epochs, continuing from the last epoch saved under ``model_dir``."""
     model, _ = mf.train(cells, epochs=epochs, blocks=blocks, model_dir=model_dir)
     return model
@@ -158,7 +157,7 @@ def mf_train_recommend(spark: SparkSession, folder: str, out_dir: str | None = N
     """
     ensure_checkpoint_dir(spark)
     cells = _cells(spark, folder).checkpoint(eager=True)
-    model, _ = mf.train(cells, epochs=TRAIN_EPOCHS, blocks=TRAIN_BLOCKS)
+    model, _ = mf.train(cells, epochs=TRAIN_EPOCHS)
     out_dir = out_dir or new_work_dir(spark, "mf-matrices")
     positions = column_positions(model.items(), "movie_id")
     header = header_line(positions, "movie_id", "userId")

@@ -121,6 +121,22 @@ def rating_knn_recommend(spark: SparkSession, folder: str) -> DataFrame:
                      "title string, score double")
 
 
+def rating_knn_by_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten rating neighbours of each queried movie id."""
+    queries = T.id_queries(spark, folder).filter(F.col("movie_ref").isNotNull())
+    top = sm.rating_knn_for_movies(T.ratings(spark, folder), queries.select(F.col("movie_ref").alias("movie_id")))
+    titles = T.movies(spark, folder).select(F.col("movie_id").alias("b"), "title")
+    df = (queries.join(top, queries["movie_ref"] == top["a"]).join(titles, "b", "left")
+          .select("query_id", "rank", F.col("b").alias("movie_id"), "title", "score"))
+    return shape(df, "query_id bigint, rank int, movie_id bigint, title string, score double")
+
+
+def tfidf_sigmoid_reference_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """The sigmoid list in the legacy printed layout: places three to nine, the matched movie included."""
+    df = sm.tfidf_sigmoid_reference_slice(_corpus(spark, folder), T.title_queries(spark, folder))
+    return shape(df, "query_id bigint, rank int, movie_id bigint, title string, score double")
+
+
 # ----------------------------------------------------------------- titles
 
 def title_match(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import brute
+from reelrank.operators import approx
 from reelrank.plans import approx_jobs
 
 
@@ -85,3 +87,9 @@ def test_rating_neighbors_near_best(spark, folder):
     row = {int(i): k for k, i in enumerate(ids)}
     for m, _, n, s in got:
         assert s == pytest.approx(sim[row[m], row[n]], abs=1e-9)
+
+
+def test_distinct_raters_do_not_depend_on_order(spark):
+    rows = spark.range(60_000).selectExpr("1L AS movie_id", "id % 30000 AS user_id")
+    found = {approx.approx_distinct_raters(rows.orderBy(order)).first().estimate for order in ("user_id", F.desc("user_id"), F.hash("user_id"))}
+    assert len(found) == 1 and abs(found.pop() - 30_000) < 1500

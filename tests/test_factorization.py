@@ -107,6 +107,23 @@ def test_resume_matches_uninterrupted(spark, sf_small, tmp_path):
         assert a[key] == pytest.approx(b[key], abs=1e-12)
 
 
+def test_training_beats_the_global_mean(spark, sf_small):
+    folder = sf_small.replace("sf0.001", "sf0.01")
+    row = jobs.mf_holdout_rmse(spark, folder).first()
+    assert row.rmse < 0.95 * row.baseline_rmse
+
+
+def test_resume_ignores_an_unfinished_epoch(spark, sf_small, tmp_path):
+    cells = mf.training_cells(spark.read.parquet(f"{sf_small}/ratings.parquet"),
+                              spark.read.parquet(f"{sf_small}/movies.parquet"))
+    mf.train(cells, epochs=1, blocks=2, model_dir=str(tmp_path))
+    # A stop after the second epoch's factors, before its history row.
+    spark.read.parquet(f"{tmp_path}/factors/epoch=00001").limit(3).write.parquet(f"{tmp_path}/factors/epoch=00002")
+    resumed, history = mf.train(cells, epochs=2, blocks=2, model_dir=str(tmp_path))
+    assert [row[0] for row in history] == [0, 1]
+    assert resumed.factors.count() == mf.initial_model(cells).factors.count()
+
+
 def test_user_top_k_excludes_rated(spark, sf_small):
     ratings = spark.read.parquet(f"{sf_small}/ratings.parquet")
     cells = mf.training_cells(ratings, spark.read.parquet(f"{sf_small}/movies.parquet"))

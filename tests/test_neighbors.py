@@ -96,6 +96,32 @@ def test_tfidf_reference_slice(spark, folder):
     assert_same_rows(spark_rows(rc.tfidf_cosine_reference_slice(spark, folder)), want)
 
 
+def test_tfidf_sigmoid_reference_slice(spark, folder):
+    corpus = brute.tfidf_corpus(brute.load(folder, "movies"), brute.load(folder, "ratings"))
+    ids, w, n_terms, _ = brute.tfidf_matrix(corpus)
+    row = {int(i): r for r, i in enumerate(ids)}
+    titles = dict(zip(corpus["movie_id"], corpus["title"]))
+    want = []
+    for qid, mid in brute.match_queries(corpus, brute.load(folder, "title_queries")):
+        full = brute.rank_lists(ids, np.tanh(w @ w[row[mid]] / n_terms + 1), mid, 9, exclude=False)
+        want += [(qid, rank, nid, titles[nid], round(s, 6)) for rank, (nid, s) in enumerate(full[2:], 1)]
+    assert_same_rows(spark_rows(rc.tfidf_sigmoid_reference_slice(spark, folder)), want)
+
+
+def test_rating_knn_by_id(spark, folder):
+    ids, simm = brute.rating_sim(brute.load(folder, "ratings"))
+    row = {int(i): r for r, i in enumerate(ids)}
+    movies = brute.load(folder, "movies")
+    titles = dict(zip(movies["movie_id"], movies["title"]))
+    want = []
+    for qid, ref in brute.load(folder, "id_queries").itertuples(index=False):
+        if ref in row:
+            want += [(int(qid), rank, nid, titles.get(nid), s)
+                     for rank, (nid, s) in enumerate(brute.rank_lists(ids, simm[row[ref]], int(ref), 10), 1)]
+    assert want
+    assert_same_rows(spark_rows(rc.rating_knn_by_id(spark, folder)), want)
+
+
 def test_rating_neighbors_all(spark, folder):
     ids, simm = brute.rating_sim(brute.load(folder, "ratings"))
     want = []
