@@ -107,4 +107,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
 def score_quality(docs: DataFrame, model: RuleEnsemble, text_col: str = "text", *keep: str) -> DataFrame:
     """The ``keep`` columns and ``score`` of every document; null and empty texts are scored by their statistics too."""
-    return with_statistics(docs, text_col, *keep).select(*keep, model.score().alias("score"))
+    rows = with_statistics(docs, text_col, *keep)
+    found = [name for name in rows.columns if name not in keep]
+    # A filter on the score would otherwise be moved below the statistics and compute them anew for every rule.
+    return rows.select(*keep, F.inline(F.array(F.struct(*found)))).select(*keep, model.score().alias("score"))
