@@ -6,9 +6,8 @@
   task, so memory is bounded whatever the data size;
 * genre neighbours: MinHash bands over genre sets pick candidate pairs of
   genre-set keys, scored exactly;
-* rating neighbours: random-hyperplane signatures of rating vectors; movies
-  sharing a signature band become candidates, the closest by Hamming
-  distance are rescored with the exact cosine.
+* rating neighbours: cosines estimated from coordinated samples of each
+  movie's raters; the best estimates are rescored with the exact cosine.
 """
 
 from __future__ import annotations
@@ -125,61 +124,46 @@ def approx_genre_neighbors(members: DataFrame, k: int = 10, bands: int = 32, row
     return nb.expand_to_items(listed, top, k).withColumnRenamed("item_id", "movie_id")
 
 
-# --------------------------------------------------------- rating SimHash
+# ------------------------------------------------- sampled rating vectors
 
-def rating_signatures(cells: DataFrame, bits: int = 64) -> DataFrame:
-    """(movie_id, sig array<int>): signs of random +-1 projections of each rating vector.
-
-    The projection of user u on hyperplane j is +1 or -1 from a hash of
-    (j, u), so no random matrix is stored or shipped.
-    """
-    proj = cells.select("movie_id", "user_id", "value",
-                        F.posexplode(F.array_repeat(F.lit(0), bits)).alias("j", "z"))
-    sign = F.when(F.pmod(F.xxhash64(F.col("j"), F.col("user_id")), F.lit(2)) == 0, 1.0).otherwise(-1.0)
-    sums = proj.groupBy("movie_id", "j").agg(F.sum(F.col("value") * sign).alias("s"))
-    return sums.groupBy("movie_id").agg(F.sort_array(F.collect_list(F.struct(
-        "j", (F.col("s") >= 0).cast("int").alias("bit")))).alias("bits")).select(
-        "movie_id", F.transform("bits", lambda x: x["bit"]).alias("sig"))
-
-
-def approx_rating_neighbors(cells: DataFrame, k: int = 10, bits: int = 128, band_bits: int = 8,
-                            keep: int = 100, bucket_cap: int = 2000) -> DataFrame:
+def approx_rating_neighbors(cells: DataFrame, k: int = 10, sample: int = 256) -> DataFrame:
     """Near-best rating-cosine neighbours with exact scores for returned pairs.
 
-    Movies sharing all ``band_bits`` bits of some band are candidates; a
-    bucket larger than ``bucket_cap`` is split by movie hash so no bucket
-    emits more than bucket_cap^2 pairs. Each movie keeps its ``keep``
-    candidates with the most agreeing signature bits, and only those are
-    rescored exactly (a join on the user per kept pair).
+    A movie with more than about ``sample`` raters is represented by those
+    whose hash is lowest. All movies use the same hash, so the users that two
+    samples share are a sample of the users that the movies share, and their
+    products, scaled up, estimate the cosine; it is exact where neither movie
+    was sampled. Work per user thus stops growing with a movie's popularity.
+    The 2k best estimates of each movie are then scored exactly, reading the
+    raters of the less rated movie of the pair.
     """
-    sigs = rating_signatures(cells, bits).cache()
-    n_bands = bits // band_bits
-    banded = sigs.select("movie_id", "sig", F.posexplode(F.array_repeat(F.lit(0), n_bands))
-                         .alias("band", "z"))
-    banded = banded.select("movie_id", "sig", "band", F.xxhash64(F.slice(
-        "sig", F.col("band") * band_bits + 1, band_bits)).alias("bucket"))
-    size = Window.partitionBy("band", "bucket")
-    banded = banded.withColumn("part", F.pmod(F.xxhash64("movie_id"), F.ceil(
-        F.count(F.lit(1)).over(size) / F.lit(bucket_cap)).cast("long")))
-    a = banded.select(F.col("movie_id").alias("a"), F.col("sig").alias("sa"), "band", "bucket", "part")
-    b = banded.select(F.col("movie_id").alias("b"), F.col("sig").alias("sb"), "band", "bucket", "part")
-    cand = (a.join(b, ["band", "bucket", "part"]).filter(F.col("a") != F.col("b"))
-            .select("a", "b", F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")),
-                                          F.lit(0), lambda acc, v: acc + v).alias("agree"))
-            .dropDuplicates(["a", "b"]))
-    w = Window.partitionBy("a").orderBy(F.col("agree").desc(), F.col("b").asc())
-    kept = cand.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= keep).select("a", "b")
-    ca = cells.select(F.col("movie_id").alias("a"), "user_id", F.col("value").alias("va"))
-    cb = cells.select(F.col("movie_id").alias("b"), "user_id", F.col("value").alias("vb"))
-    dots = (kept.join(ca, "a").join(cb, ["b", "user_id"])
-            .groupBy("a", "b").agg(F.sum(F.col("va") * F.col("vb")).alias("dot")))
-    norms = cells.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
-    scored = (kept.join(dots, ["a", "b"], "left")
-              .join(norms.select(F.col("movie_id").alias("a"), F.col("norm").alias("na")), "a")
-              .join(norms.select(F.col("movie_id").alias("b"), F.col("norm").alias("nb")), "b")
-              .select("a", "b", F.when(F.col("na") * F.col("nb") > 0, F.coalesce("dot", F.lit(0.0))
-                                       / (F.col("na") * F.col("nb"))).otherwise(0.0).alias("score")))
-    wr = Window.partitionBy("a").orderBy(F.round("score", 9).desc(), F.col("b").asc())
-    return (scored.withColumn("rank", F.row_number().over(wr)).filter(F.col("rank") <= k)
-            .select(F.col("a").alias("movie_id"), F.col("rank").cast("int"),
-                    F.col("b").alias("neighbor_id"), "score"))
+    ensure_checkpoint_dir(cells.sparkSession)
+    cells = cells.select("movie_id", "user_id", "value").checkpoint(eager=True)
+    movies = cells.groupBy("movie_id").agg(F.count(F.lit(1)).alias("raters"),
+                                           F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
+    share = F.least(F.lit(1.0), sample / F.col("raters"))
+    draw = F.pmod(F.xxhash64("user_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    weight = F.when(F.col("norm") > 0, F.col("value") / F.col("norm")).otherwise(0.0)
+    drawn = cells.join(movies, "movie_id").filter(draw < share).select(
+        "movie_id", "user_id", F.struct(weight.alias("weight"), share.alias("share")).alias("value"))
+    product = F.col("va.weight") * F.col("vb.weight") / F.least("va.share", "vb.share")
+    guesses = nb.both_ways(nb.user_salted_pairs(drawn).groupBy("a", "b").agg(F.sum(product).alias("guess")), "guess")
+    best = Window.partitionBy("a").orderBy(F.round("guess", 9).desc(), "b")
+    sides = [movies.select(F.col("movie_id").alias(x), F.col("raters").alias(f"n{x}"), F.col("norm").alias(f"norm_{x}"))
+             for x in "ab"]
+    fewer_a = F.struct("na", "a") < F.struct(F.col("nb").alias("na"), F.col("b").alias("a"))
+    chosen = (guesses.withColumn("r", F.row_number().over(best)).filter(F.col("r") <= 2 * k)
+              .join(sides[0], "a").join(sides[1], "b")
+              .select("a", "b", (F.col("norm_a") * F.col("norm_b")).alias("norms"),
+                      F.when(fewer_a, F.col("a")).otherwise(F.col("b")).alias("fewer"),
+                      F.when(fewer_a, F.col("b")).otherwise(F.col("a")).alias("more"))
+              .checkpoint(eager=True))
+    dots = (chosen.select("fewer", "more").distinct()
+            .join(cells.select(F.col("movie_id").alias("fewer"), "user_id", F.col("value").alias("v")), "fewer")
+            .join(cells.select(F.col("movie_id").alias("more"), "user_id", F.col("value").alias("w")), ["more", "user_id"])
+            .groupBy("fewer", "more").agg(F.sum(F.col("v") * F.col("w")).alias("dot")))
+    score = F.when(F.col("norms") > 0, F.col("dot") / F.col("norms")).otherwise(0.0)
+    ranked = Window.partitionBy("a").orderBy(F.round("score", 9).desc(), "b")
+    return (chosen.join(dots, ["fewer", "more"]).withColumn("score", score)
+            .withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
+            .select(F.col("a").alias("movie_id"), F.col("rank").cast("int"), F.col("b").alias("neighbor_id"), "score"))

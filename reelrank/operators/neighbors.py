@@ -17,8 +17,8 @@ without scoring all pairs. With non-negative scores, the true top k can only
 contain, per key, that key's k + 1 lowest member ids, and among zero-score
 movies only the k + 1 lowest ids overall (a movie with a larger id has at
 least k + 1 movies ranked before it, one of which may be the query itself).
-With possibly negative scores, the zero pool grows by the largest number of
-negative neighbours any query has.
+With possibly negative scores, a query's zero pool grows by the number of its
+own negative neighbours.
 """
 
 from __future__ import annotations
@@ -67,13 +67,19 @@ def key_top_candidates(members: DataFrame, pair_scores: DataFrame, query_keys: D
     sharing nothing. ``query_keys``: (key) to answer. ``eligible`` optionally
     restricts candidates (a condition on members' columns).
     Returns (key, rank, item_id, score) with rank 1..depth.
+
+    Only the best ``depth`` keys of a query key, by score and then lowest
+    member, are expanded to movies: every key before another one holds a movie
+    that is ranked before all of the other's.
     """
     cand_members = members if eligible is None else members.filter(eligible)
     heads = _ranked(cand_members.withColumn("_z", F.lit(0.0)), "key", "item_id", "_z", depth,
                     "_r").select(F.col("key").alias("key_b"), "item_id")
+    lowest = heads.groupBy("key_b").agg(F.min("item_id").alias("lowest"))
     qk = query_keys.select("key").distinct()
-    scored = (pair_scores.join(qk.select(F.col("key").alias("key_a")), "key_a", "left_semi")
-              .join(heads, "key_b")
+    reached = (pair_scores.join(qk.select(F.col("key").alias("key_a")), "key_a", "left_semi")
+               .join(lowest, "key_b"))
+    scored = (_ranked(reached, "key_a", "lowest", "score", depth).join(heads, "key_b")
               .select(F.col("key_a").alias("key"), "item_id", "score"))
     pool = lowest_ids(cand_members, "item_id", depth)
     if pool:
@@ -116,9 +122,9 @@ def user_salted_pairs(cells: DataFrame, left: DataFrame | None = None,
                       chunk: int = 2048) -> DataFrame:
     """Pairs of distinct movies rated by the same user, with both cell values.
 
-    ``cells`` is (movie_id, user_id, value), one row per pair. ``left``
-    optionally restricts the first movie (a one-column DataFrame of
-    movie_id). A user with d cells is split into ceil(d / chunk) salt buckets:
+    ``cells`` is (movie_id, user_id, value), one row per pair. With ``left``
+    (a one-column DataFrame of movie_id) the first movie is one of those;
+    without it each pair comes once, with a < b. A user with d cells is split into ceil(d / chunk) salt buckets:
     the left side is hashed into a bucket, the right side is replicated to
     all of them, so the user's pairs are produced by several tasks.
     Returns (a, b, va, vb) rows, one per shared user.
@@ -132,8 +138,14 @@ def user_salted_pairs(cells: DataFrame, left: DataFrame | None = None,
                      F.pmod(F.xxhash64("movie_id"), F.col("buckets")).cast("int").alias("salt"))
     rhs = with_b.select("user_id", F.col("movie_id").alias("b"), F.col("value").alias("vb"),
                         F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("salt"))
-    return (lhs.join(rhs, ["user_id", "salt"]).filter(F.col("a") != F.col("b"))
-            .select("a", "b", "va", "vb"))
+    wanted = F.col("a") < F.col("b") if left is None else F.col("a") != F.col("b")
+    return lhs.join(rhs, ["user_id", "salt"]).filter(wanted).select("a", "b", "va", "vb")
+
+
+def both_ways(pairs: DataFrame, value: str) -> DataFrame:
+    """Pairs (a, b, value) with each one's mirror image (b, a, value)."""
+    return pairs.select(F.inline(F.array(
+        F.struct("a", "b", value), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), value))))
 
 
 def cosine_item_pairs(cells: DataFrame, left: DataFrame | None = None) -> DataFrame:
@@ -145,6 +157,8 @@ def cosine_item_pairs(cells: DataFrame, left: DataFrame | None = None) -> DataFr
     norms = cells.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
     dots = (user_salted_pairs(cells, left).groupBy("a", "b")
             .agg(F.sum(F.col("va") * F.col("vb")).alias("dot")))
+    if left is None:
+        dots = both_ways(dots, "dot")
     na = norms.select(F.col("movie_id").alias("a"), F.col("norm").alias("na"))
     nb = norms.select(F.col("movie_id").alias("b"), F.col("norm").alias("nb"))
     denom = F.col("na") * F.col("nb")
@@ -165,13 +179,13 @@ def top_k_item_pairs(pairs: DataFrame, universe: DataFrame, queries: DataFrame,
     ensure_checkpoint_dir(pairs.sparkSession)
     # The scored pairs feed both the negative-score count and the ranking: write them once.
     qp = pairs.join(queries.select("a").distinct(), "a", "left_semi").checkpoint(eager=True)
-    neg = (qp.filter(rank_score("score") < 0).groupBy("a").agg(F.count(F.lit(1)).alias("c"))
-           .agg(F.max("c").alias("m")).first()["m"] or 0)
-    pool = lowest_ids(universe, "item_id", k + 1 + int(neg))
+    negative = qp.filter(rank_score("score") < 0).groupBy("a").agg(F.count(F.lit(1)).cast("int").alias("c"))
+    pool = lowest_ids(universe, "item_id", k + 1 + int(negative.agg(F.max("c")).first()[0] or 0))
     cand = qp
     if pool:
-        fill = (queries.select("a").distinct()
-                .select("a", F.explode(F.array(*[F.lit(i) for i in pool])).alias("b"))
+        own = F.slice(F.lit(pool), 1, F.lit(k + 1) + F.coalesce("c", F.lit(0)))
+        fill = (queries.select("a").distinct().join(negative, "a", "left")
+                .select("a", F.explode(own).alias("b"))
                 .filter(F.col("a") != F.col("b"))
                 .join(qp.select("a", "b"), ["a", "b"], "left_anti")
                 .withColumn("score", F.lit(0.0)))
@@ -184,99 +198,3 @@ def top_k_counts(pairs: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("a").orderBy(F.col("n").desc(), F.col("b").asc())
     return (pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("a", F.col("rank").cast("int"), "b", "n"))
-
-
-# ------------------------------------------------------- dense key scoring
-
-# Largest key x feature matrix scored as a broadcast array (entries).
-MAX_DENSE_ENTRIES = 20_000_000
-
-
-def dense_key_top(members: DataFrame, features: DataFrame, query_keys: DataFrame, depth: int,
-                  kernel: str = "dot", scale: float = 1.0,
-                  eligible: Column | None = None) -> DataFrame | None:
-    """Per query key, the best ``depth`` candidate movies, scoring keys by a blocked matrix product.
-
-    ``features`` is (key, feature, weight). The key x feature matrix and each
-    key's ``depth`` lowest eligible member ids are broadcast (their size is
-    checked against MAX_DENSE_ENTRIES; None is returned beyond it, and the
-    caller uses the join path). Tasks take batches of query keys, score them
-    against every key at once and keep, per query key, all keys down to the
-    score where ``depth`` members are reached (ties at that score included),
-    then the best ``depth`` (score rounded to 9 decimals desc, id asc).
-
-    kernel: 'dot' (dot product), 'set' (shared count / sqrt(|A| |B|) on 0/1
-    weights, computed exactly), 'sigmoid' (tanh(dot / scale + 1)).
-    Returns (key, rank, item_id, score) like :func:`key_top_candidates`.
-    """
-    import numpy as np
-    import pandas as pd
-    from pyspark.sql import types as T
-
-    from reelrank.session import ship_package
-
-    spark = members.sparkSession
-    cand = members if eligible is None else members.filter(eligible)
-    keys = members.select("key").distinct()
-    n_keys = keys.count()
-    feat_names = features.select("feature").distinct()
-    n_feats = feat_names.count()
-    if n_keys * max(n_feats, 1) > MAX_DENSE_ENTRIES:
-        return None
-    heads = _ranked(cand.withColumn("_z", F.lit(0.0)), "key", "item_id", "_z", depth, "_r")
-    head_rows = heads.groupBy("key").agg(F.sort_array(F.collect_list("item_id")).alias("ids")).collect()
-    key_list = [r["key"] for r in keys.collect()]
-    kpos = {k: i for i, k in enumerate(key_list)}
-    fpos = {r["feature"]: i for i, r in enumerate(feat_names.collect())}
-    mat = np.zeros((len(key_list), max(len(fpos), 1)), dtype=np.float64)
-    for r in features.collect():
-        mat[kpos[r["key"]], fpos[r["feature"]]] = r["weight"]
-    member_ids = [np.array([], dtype=np.int64) for _ in key_list]
-    for r in head_rows:
-        member_ids[kpos[r["key"]]] = np.array(r["ids"], dtype=np.int64)
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast((mat, member_ids, kpos, kernel, float(scale), depth))
-
-    def top(batches):
-        m, ids, pos, kern, sc, d = bc.value
-        sizes = m.sum(axis=1)
-        counts = np.array([len(x) for x in ids])
-        for pdf in batches:
-            out_k, out_r, out_i, out_s = [], [], [], []
-            present = [k for k in pdf["key"] if k in pos]
-            if not present:
-                continue
-            rows = [pos[k] for k in present]
-            dots = m[rows] @ m.T
-            if kern == "set":
-                denom = np.sqrt(np.outer(sizes[rows], sizes))
-                scores = np.divide(dots, denom, out=np.zeros_like(dots), where=denom > 0)
-            elif kern == "sigmoid":
-                scores = np.tanh(dots / sc + 1.0)
-            else:
-                scores = dots
-            ranked = np.round(scores, 9)
-            for qi, key in enumerate(present):
-                row = ranked[qi]
-                order = np.argsort(-row, kind="stable")
-                cum = np.cumsum(counts[order])
-                cut = int(np.searchsorted(cum, d)) if cum[-1] >= d else len(order) - 1
-                threshold = row[order[min(cut, len(order) - 1)]]
-                chosen = np.nonzero(row >= threshold)[0]
-                cand_ids = np.concatenate([ids[j] for j in chosen]) if len(chosen) else np.array([], np.int64)
-                cand_sc = np.concatenate([np.full(len(ids[j]), scores[qi, j]) for j in chosen]) \
-                    if len(chosen) else np.array([])
-                if len(cand_ids) == 0:
-                    continue
-                sel = np.lexsort((cand_ids, -np.round(cand_sc, 9)))[:d]
-                out_k.extend([key] * len(sel))
-                out_r.extend(range(1, len(sel) + 1))
-                out_i.extend(cand_ids[sel].tolist())
-                out_s.extend(cand_sc[sel].tolist())
-            yield pd.DataFrame({"key": out_k, "rank": pd.array(out_r, dtype="int32"),
-                                "item_id": pd.array(out_i, dtype="int64"),
-                                "score": np.array(out_s, dtype=np.float64)})
-
-    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("rank", T.IntegerType()),
-                           T.StructField("item_id", T.LongType()), T.StructField("score", T.DoubleType())])
-    return query_keys.select("key").distinct().mapInPandas(top, schema)

@@ -46,20 +46,9 @@ def genre_key_scores(members: DataFrame, left_keys: DataFrame | None = None) ->
         "key_a", "key_b", (F.col("shared") / F.sqrt(F.col("na") * F.col("nb"))).alias("score"))
 
 
-def genre_features(members: DataFrame) -> DataFrame:
-    """(key, feature, weight): 0/1 genre indicators of each genre-set key."""
-    return members.select("key").distinct().select(
-        "key", F.explode(F.filter(F.split("key", "[|]"), lambda g: g != "")).alias("feature"),
-        F.lit(1.0).alias("weight"))
-
-
 def genre_key_top(members: DataFrame, query_keys: DataFrame, depth: int) -> DataFrame:
-    """Per query key its best ``depth`` movies: dense key scoring, or the key join beyond its bound."""
-    top = nb.dense_key_top(members, genre_features(members), query_keys, depth, kernel="set")
-    if top is None:
-        scores = genre_key_scores(members, query_keys)
-        top = nb.key_top_candidates(members, scores, query_keys, depth)
-    return top
+    """Per query key its best ``depth`` movies by genre-set cosine."""
+    return nb.key_top_candidates(members, genre_key_scores(members, query_keys), query_keys, depth)
 
 
 def _materialised(df: DataFrame) -> DataFrame:
@@ -114,14 +103,9 @@ def tfidf_key_top(corpus: DataFrame, members: DataFrame, query_keys: DataFrame,
                   kernel: str = "cosine", eligible=None) -> DataFrame:
     """Per query key its best ``depth`` corpus movies by TF-IDF cosine or sigmoid kernel."""
     model = fit_tfidf(corpus)
-    feats = model.weights.select(F.col("genres").alias("key"), F.col("term").alias("feature"),
-                                 "weight")
+    feats = _materialised(model.weights.select(F.col("genres").alias("key"), F.col("term").alias("feature"),
+                                               "weight"))
     v = float(max(model.n_terms, 1))
-    top = nb.dense_key_top(members, feats, query_keys, depth,
-                           kernel="sigmoid" if kernel == "sigmoid" else "dot", scale=v,
-                           eligible=eligible)
-    if top is not None:
-        return top
     dots = nb.key_pair_dots(feats, query_keys)
     if kernel == "cosine":
         scores, zero = dots.select("key_a", "key_b", F.col("dot").alias("score")), 0.0
@@ -223,7 +207,7 @@ def active_rating_cells(ratings: DataFrame, more_than: int = 80) -> DataFrame:
 
 def rating_neighbors_all(ratings: DataFrame, k: int = 10, more_than: int = 80) -> DataFrame:
     """Every movie with a rating vector: its k nearest movies by cosine."""
-    cells = active_rating_cells(ratings, more_than)
+    cells = _materialised(active_rating_cells(ratings, more_than))
     items = cells.select(F.col("movie_id").alias("item_id")).distinct()
     pairs = nb.cosine_item_pairs(cells)
     top = nb.top_k_item_pairs(pairs, items, items.select(F.col("item_id").alias("a")), k)
@@ -239,7 +223,7 @@ def rating_knn_for_movies(ratings: DataFrame, query_movies: DataFrame, k: int =
     pass already computed active-user cells.
     """
     if cells is None:
-        cells = active_rating_cells(ratings, more_than)
+        cells = _materialised(active_rating_cells(ratings, more_than))
     items = cells.select(F.col("movie_id").alias("item_id")).distinct()
     qm = query_movies.select(F.col("movie_id").alias("a")).distinct().join(
         items.select(F.col("item_id").alias("a")), "a", "left_semi")
@@ -252,6 +236,6 @@ def co_rated_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
     cells = (ratings.filter(rating_known()).select("movie_id", "user_id").distinct()
              .withColumn("value", F.lit(1.0)))
     pairs = nb.user_salted_pairs(cells).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"))
-    top = nb.top_k_counts(pairs, k)
+    top = nb.top_k_counts(nb.both_ways(pairs, "n"), k)
     return top.select(F.col("a").alias("movie_id"), "rank", F.col("b").alias("other_id"),
                       F.col("n").alias("n_users"))

@@ -13,7 +13,7 @@ NEIGHBORS = "movie_id bigint, rank int, neighbor_id bigint, score double"
 
 
 def approx_distinct_raters(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct raters per movie (HLL sketches)."""
+    """Estimated distinct raters per movie (theta sketches)."""
     return shape(approx.approx_distinct_raters(T.ratings(spark, folder)),
                  "movie_id bigint, estimate double")
 
@@ -35,6 +35,6 @@ def approx_genre_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_rating_neighbors(spark: SparkSession, folder: str) -> DataFrame:
-    """Near-best rating neighbours via random-hyperplane signatures."""
+    """Near-best rating neighbours via sampled rating vectors."""
     return shape(approx.approx_rating_neighbors(active_rating_cells(T.ratings(spark, folder))),
                  NEIGHBORS)
