@@ -37,8 +37,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages of 100 bytes or more that occur earlier; those of which nothing is left go."""
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    cut = suffix_dedup.remove_repeated_passages(docs, 100, "doc_id", "text", *others)
-    cut = cut.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", suffix_dedup.as_text(F.col("kept")))
+    cut = suffix_dedup.remove_repeated_passages(docs, 100, "doc_id", "text", *others, whole_characters=True)
+    cut = cut.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", F.col("kept").cast("string"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(docs.columns)

@@ -29,7 +29,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from reelrank.llm.tables import written
 from reelrank.session import ship_package
@@ -291,20 +291,13 @@ def without_runs(text: bytes, first: np.ndarray, windows: np.ndarray, min_bytes:
     return int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()
 
 
-def as_text(kept: Column) -> Column:
-    """Bytes as text, without characters of which only a part is left."""
-
-    @F.pandas_udf("string")
-    def decoded(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda data: data.decode("utf-8", "ignore"))
-
-    return decoded(kept)
-
-
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id", text_col: str = "text",
-                             *along: str) -> DataFrame:
+                             *along: str, whole_characters: bool = False) -> DataFrame:
     """``(id, n_bytes, n_removed, n_spans, kept, *along)`` for every document; ``kept`` is what stays of its UTF-8 bytes.
 
+    With ``whole_characters`` the rest of a character that was cut goes too, so
+    that ``kept`` can be cast to a string.
+
     Strings are judged on the texts as given, not on what is left of them. Null
     texts are empty; texts shorter than ``min_bytes`` stay whole. A null id
     comes before all others. Rows that repeat an id are at the same place, so
@@ -332,8 +325,13 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, id_col: str
         none = np.zeros(0, np.int64)
         rows = [without_runs(text, *((np.array([run[x] for run in found], np.int64) for x in ("first", "windows"))
                                      if found is not None else (none, none)), min_bytes) for text, found in zip(texts, runs)]
-        return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
+        found = pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
+        if whole_characters:
+            found["kept"] = [kept.decode("utf-8", "ignore").encode() for kept in found["kept"]]
+        return found
 
+    # Else a filter on the result would be moved below it and run the function twice.
+    remove = remove.asNondeterministic()
     return (texts.join(per_document(repeated, "first", "windows"), ["id", "tag"], "left")
             .select(F.nullif("id", F.lit(-2**63)).alias(id_col), F.octet_length("text").cast("long").alias("n_bytes"), remove("text", "runs").alias("found"), *(["along"] if along else []))
             .select(id_col, "n_bytes", "found.*", *(["along.*"] if along else [])))
