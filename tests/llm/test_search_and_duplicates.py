@@ -117,3 +117,12 @@ def test_suffixes_are_sorted_and_equals_are_grouped():
     text = [strings[i].tobytes() for i in order]
     assert text == sorted(text)
     assert (np.diff(group) == [a != b for a, b in zip(text, text[1:])]).all()
+
+
+def test_rest_of_a_cut_character_goes(spark):
+    """The texts share the passage and the first byte of the letter after it."""
+    passage = "".join(chr(97 + i * i % 23) for i in range(150))
+    docs = spark.createDataFrame([(1, passage + "é"), (2, passage + "è")], "doc_id long, text string")
+    for whole, rest in ((False, b"\xa8"), (True, b"")):
+        cut = suffix_dedup.remove_repeated_passages(docs, 100, whole_characters=whole).where("doc_id = 2").first()
+        assert (cut.n_removed, bytes(cut.kept)) == (151, rest)
