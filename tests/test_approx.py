@@ -93,3 +93,16 @@ def test_distinct_raters_do_not_depend_on_order(spark):
     rows = spark.range(60_000).selectExpr("1L AS movie_id", "id % 30000 AS user_id")
     found = {approx.approx_distinct_raters(rows.orderBy(order)).first().estimate for order in ("user_id", F.desc("user_id"), F.hash("user_id"))}
     assert len(found) == 1 and abs(found.pop() - 30_000) < 1500
+
+
+def test_sampled_raters_still_give_exact_scores(spark):
+    """Two movies for each third of the users, and movie 9 for all of them; every movie exceeds the sample."""
+    cells = spark.range(4000).selectExpr(
+        "id AS user_id", "explode(array(2 * (id % 3), 2 * (id % 3) + 1, 9L)) AS movie_id", "1.0D AS value")
+    found = {(r.movie_id, r.rank): r for r in approx.approx_rating_neighbors(cells, k=2, sample=64).collect()}
+    assert len(found) == 7 * 2
+    for movie in range(6):
+        users = len(range(movie // 2, 4000, 3))
+        twin, popular = found[movie, 1], found[movie, 2]
+        assert (twin.neighbor_id, popular.neighbor_id) == (movie ^ 1, 9)
+        assert twin.score == pytest.approx(1.0) and popular.score == pytest.approx((users / 4000) ** 0.5)
