@@ -1,6 +1,7 @@
 """Language, quality, licences, benchmark passages and page text on small made-up rows."""
 
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,38 @@ def test_licenses(spark):
     assert licenses.find_licenses(frame(spark, [])).count() == 0
 
 
+MPL = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, " \
+      "You can obtain one at https://mozilla.org/MPL/2.0/."
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. """ \
+         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"
+ASF = APACHE.replace("Licensed under", "The ASF licenses this file to You under")
+GNU = "This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software " \
+      "Foundation{} either version {} of the License, or (at your option) any later version."
+NOTICES = [(MPL, "MPL-2.0"), (APACHE, "Apache-2.0"), (ASF, "Apache-2.0"), (GNU.format("program", ";", "General Public", ";", "2"), "GPL-2.0"),
+           (GNU.format("program", ":", "General Public", ",", "3"), "GPL-3.0"), (GNU.format("library", ";", "Lesser General Public", ";", "2.1"), "LGPL-2.1"),
+           (GNU.format("program", ":", "Affero General Public", ",", "3"), "AGPL-3.0")]
+
+
+def test_license_notices_on_one_line_and_wrapped(spark):
+    texts, expected = [], set()
+    for notice, name in NOTICES:
+        wrapped = [notice] + [textwrap.fill(notice, width) for width in range(24, 100, 5)]
+        for text in wrapped + ["/*\n * Copyright 2020 A. Person\n * " + text.replace("\n", "\n * ") + "\n */\ncode();" for text in wrapped]:
+            expected.add((len(texts), name))
+            texts.append((len(texts), text))
+    found = {(row.doc_id, row.license) for row in licenses.find_licenses(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == expected
+
+
+def test_spdx_identifier_lines(spark):
+    lines = {"// SPDX-License-Identifier: MIT\ncode": {"MIT"}, "/* SPDX-License-Identifier: GPL-2.0-only */": {"GPL-2.0"}, "# SPDX-License-Identifier: epl-2.0": {"EPL-2.0"},
+             "SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) OR BSD-3-Clause.": {"GPL-2.0", "BSD-3-Clause"},
+             "SPDX-License-Identifier: (MIT AND (LGPL-2.1-or-later OR Zlib))": {"MIT", "LGPL-2.1", "Zlib"}, "SPDX-License-Identifier: NONE": set(),
+             "<!-- SPDX-License-Identifier: Apache-2.0 -->": {"Apache-2.0"}, "Use SPDX-License-Identifier lines. MIT": set()}
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {(row.doc_id, row.license) for row in found} == {(i, name) for i, names in enumerate(lines.values()) for name in names}
+
+
 @pytest.mark.parametrize("slice_characters", [300, 1 << 20])
 def test_benchmark_passages(spark, monkeypatch, slice_characters):
     monkeypatch.setattr(decontaminate, "SLICE_CHARACTERS", slice_characters)
