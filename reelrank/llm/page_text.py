@@ -9,6 +9,7 @@ it is compiled into a Spark expression that filters the blocks.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -30,6 +31,11 @@ ASIDES = frozenset("aside dialog footer form menu nav search".split())
 ASIDE_WORDS = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
 contentinfo cookie cookies disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices pagination popup promo
 related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+# How classes begin that say what an element has or lacks, such as "has-sidebar" or "no-comments".
+LAYOUT_STARTS = frozenset("has no with without".split())
+# What the words of an element say: nothing, what it has or lacks, that it is an aside, or readers' comments.
+UNMARKED, LAYOUT, ASIDE, COMMENTS = range(4)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # What an open element that needs no end tag is ended by.
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
@@ -62,22 +68,91 @@ LABELLED_BLOCKS = [
 ]
 
 
+def marked_as(attributes: list[tuple[str, str | None]]) -> int:
+    """What the classes, id and role of an element say."""
+    found = UNMARKED
+    for mark in " ".join(value for name, value in attributes if name in ("class", "id", "role") and value).lower().split():
+        words = re.findall(r"[a-z]+", mark)
+        if not ASIDE_WORDS.isdisjoint(words):
+            found = max(found, LAYOUT if words[0] in LAYOUT_STARTS else ASIDE if COMMENT_WORDS.isdisjoint(words) else COMMENTS)
+    return found
+
+
+@dataclass(slots=True)
+class Region:
+    """An element that can decide whether text is the page's own."""
+
+    parent: int
+    tag: str
+    aside: bool
+    marks: int
+    # Words outside links.
+    words: int = 0
+
+
+def aside_regions(regions: list[Region]) -> list[bool]:
+    """Whether each region is aside, by its element, its words or what it lies in.
+
+    Words do not count for regions around the page's own text: those that are or
+    hold its longest article or main element, its first heading, or most of its
+    words. Comments can be longer than the text, so they need the last two
+    together. Words for what an element has or lacks count for none with an article.
+    """
+    numbers = range(1, len(regions))
+    words, articles = [region.words for region in regions], [region.tag == "article" for region in regions]
+    for i in reversed(numbers):
+        words[regions[i].parent] += words[i]
+        articles[regions[i].parent] |= articles[i]
+    by_element, in_comments = [False] * len(regions), [False] * len(regions)
+    for i in numbers:
+        by_element[i] = by_element[regions[i].parent] or regions[i].aside
+        in_comments[i] = in_comments[regions[i].parent] or regions[i].marks == COMMENTS
+
+    def longest(tag: str) -> int:
+        # Readers' comments are often articles too, but each is a small part of the page.
+        return max((i for i in numbers if regions[i].tag == tag and not by_element[i] and (not in_comments[i] or 2 * words[i] > words[0])),
+                   key=lambda i: (not in_comments[i], words[i]), default=0)
+
+    def around(i: int) -> set[int]:
+        found = {i}
+        while i:
+            i = regions[i].parent
+            found.add(i)
+        return found
+
+    article, main = longest("article"), longest("main")
+    own, kept = article or main, around(article) | around(main)
+    inside = [own == 0] * len(regions)
+    for i in numbers:
+        inside[i] = i == own or inside[regions[i].parent]
+    heading = around(min((i for i in numbers if regions[i].tag == "h1" and inside[i] and not by_element[i]), key=lambda i: (in_comments[i], i), default=0))
+    aside = [False] * len(regions)
+    for i in numbers:
+        marks = regions[i].marks
+        signs = (i in heading) + (inside[i] and 2 * words[i] > words[own])
+        own_text = i in kept or signs >= (2 if marks == COMMENTS else 1) or marks == LAYOUT and articles[i]
+        aside[i] = aside[regions[i].parent] or regions[i].aside or marks != UNMARKED and not own_text
+    return aside
+
+
 class BlockReader(HTMLParser):
-    """Collects ``(text, words, link density, aside, article)`` of each block, in page order."""
+    """Collects ``(text, words, link density, region, article)`` of each block, in page order."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, float, bool, bool]] = []
-        # Open elements: (name, hidden, aside, article).
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+        self.blocks: list[tuple[str, int, float, int, bool]] = []
+        self.regions = [Region(0, "", False, UNMARKED)]
+        # Open elements: (name, hidden, region, article).
+        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
         self.text: list[str] = []
         self.linked, self.links = 0, 0
 
     def flush(self) -> None:
         words = "".join(self.text).split()
         if words:
-            _, _, aside, article = self.open[-1]
-            self.blocks.append((" ".join(words), len(words), min(1.0, self.linked / len(words)), aside, article))
+            _, _, region, article = self.open[-1]
+            self.blocks.append((" ".join(words), len(words), min(1.0, self.linked / len(words)), region, article))
+            self.regions[region].words += max(0, len(words) - self.linked)
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
@@ -92,12 +167,14 @@ class BlockReader(HTMLParser):
                 self.open.pop()
         if tag in VOID or tag not in BLOCKS and tag not in HIDDEN:
             return
-        _, hidden, aside, article = self.open[-1]
+        _, hidden, region, article = self.open[-1]
         article = article or tag in ("article", "main")
-        if tag not in ("html", "body", "main"):
-            marks = " ".join(value for name, value in attributes if name in ("class", "id", "role") and value)
-            aside = aside or tag in ASIDES or tag == "header" and not article or not ASIDE_WORDS.isdisjoint(re.findall(r"[a-z]+", marks.lower()))
-        self.open.append((tag, hidden or tag in HIDDEN, aside, article))
+        marks = marked_as(attributes) if attributes and tag not in ("html", "body", "main") else UNMARKED
+        aside = tag in ASIDES or tag == "header" and not article
+        if aside or marks or tag in ("article", "main", "h1"):
+            self.regions.append(Region(region, tag, aside, marks))
+            region = len(self.regions) - 1
+        self.open.append((tag, hidden or tag in HIDDEN, region, article))
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         # A slash at the end of a start tag means nothing in HTML.
@@ -125,9 +202,9 @@ def page_blocks(html: str | None) -> list[dict[str, object]]:
     reader.feed(html or "")
     reader.close()
     reader.flush()
-    edge = ("", 0, 0.0, False, False)
+    edge, aside = ("", 0, 0.0, 0, False), aside_regions(reader.regions)
     return [{"text": now[0], "words": float(now[1]), "links": now[2], "words_before": float(before[1]), "links_before": before[2],
-             "words_after": float(after[1]), "links_after": after[2], "aside": float(now[3]), "article": float(now[4])}
+             "words_after": float(after[1]), "links_after": after[2], "aside": float(aside[now[3]]), "article": float(now[4])}
             for before, now, after in zip([edge, *reader.blocks], reader.blocks, [*reader.blocks[1:], edge])]
 
 

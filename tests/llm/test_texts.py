@@ -164,3 +164,26 @@ def test_main_text_of_pages(spark):
     assert found[:5] == [(1, main), (1, main), (2, ""), (3, ""), (4, "\n".join([long] * 3))]
     assert found[6] == (6, "deep")
     assert page_text.main_text(pages.limit(0), tree, "html", "page_id").count() == 0
+
+
+def own_text(html):
+    """The blocks that are not aside."""
+    return [block["text"] for block in page_text.page_blocks(html) if not block["aside"]]
+
+
+def test_class_words_around_the_main_text():
+    long, other = sentence(3, 60), sentence(4, 20)
+    text = f"<h1>Title</h1><p>{long}</p>"
+    comments = f'<section id="comments"><article class="comment"><p>{other}</p></article></section>'
+    for page in (f'<div class="layout has-sidebar"><article>{text}</article><div class="sidebar">{other}</div></div>',
+                 f'<article class="post no-comments">{text}<p class="no-comments">Comments are closed.</p></article>',
+                 f'<div class="social"><article class="share">{text}{comments}</article>{comments}</div>',
+                 f'<div id="search-page"><main><div class="widget">{text}</div>{comments}</main></div>',
+                 f'<div>{text}</div>{comments}',
+                 f'<div class="sidebar-left">{text}</div><div class="sidebar">{other}</div>',
+                 f'<div class="post comments-open">{text}</div><div class="related">{other}</div>',
+                 f'<article>{text}<div class="comments"><p>{long}</p><p>{long}</p></div></article>'):
+        assert own_text(page) == ["Title", long], page
+    assert own_text(f'<div class="widget"><p>{long}</p></div><div class="promo">{other}</div>') == [long]
+    posts = "".join(f'<article class="post has-comments"><p>{sentence(i, 30)}</p></article>' for i in range(3))
+    assert own_text(posts) == [sentence(i, 30) for i in range(3)]
