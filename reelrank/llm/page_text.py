@@ -55,6 +55,14 @@ LABELLED_BLOCKS = [
     (70, 0.0, 50, 0.0, 65, 0.0, 0, 0, 1), (35, 0.1, 8, 0.0, 40, 0.0, 0, 0, 1), (9, 0.0, 4, 1.0, 52, 0.0, 0, 0, 1),
     (22, 0.0, 60, 0.0, 7, 0.8, 0, 0, 1), (5, 0.0, 48, 0.0, 66, 0.0, 0, 0, 1), (16, 0.05, 25, 0.0, 31, 0.1, 0, 0, 1),
     (28, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (14, 0.0, 33, 0.0, 2, 1.0, 0, 0, 1),
+    # Headings and short lines beside paragraphs on such pages.
+    (2, 0.0, 60, 0.0, 70, 0.0, 0, 0, 1), (1, 0.0, 45, 0.0, 52, 0.0, 0, 0, 1), (3, 0.0, 12, 0.0, 9, 0.0, 0, 0, 1), (4, 0.0, 55, 0.0, 3, 0.0, 0, 0, 1),
+    (2, 0.0, 3, 1.0, 64, 0.0, 0, 0, 1), (3, 0.0, 2, 1.0, 11, 0.0, 0, 0, 1), (4, 0.0, 0, 0.0, 75, 0.0, 0, 0, 1), (2, 0.0, 58, 0.0, 2, 1.0, 0, 0, 1),
+    (1, 0.0, 10, 0.0, 4, 1.0, 0, 0, 1), (3, 0.0, 66, 0.0, 0, 0.0, 0, 0, 1), (1, 0.0, 2, 0.0, 57, 0.0, 0, 0, 1), (4, 0.0, 1, 1.0, 24, 0.0, 0, 0, 1),
+    # Short lines between menus and other short lines.
+    (1, 0.0, 2, 1.0, 3, 1.0, 0, 0, 0), (4, 0.0, 1, 1.0, 1, 1.0, 0, 0, 0), (2, 0.0, 0, 0.0, 3, 1.0, 0, 0, 0), (3, 0.0, 4, 1.0, 0, 0.0, 0, 0, 0),
+    (1, 0.0, 3, 0.0, 2, 0.0, 0, 0, 0), (4, 0.0, 2, 0.0, 3, 1.0, 0, 0, 0), (2, 0.0, 1, 1.0, 4, 0.0, 0, 0, 0), (3, 0.0, 2, 0.0, 0, 0.0, 0, 0, 0),
+    (1, 0.0, 0, 0.0, 2, 0.0, 0, 0, 0), (4, 0.0, 3, 0.0, 4, 0.0, 0, 0, 0),
     # Menus, link lists and stray lines on such pages.
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0), (2, 1.0, 2, 1.0, 3, 1.0, 0, 0, 0), (4, 1.0, 0, 0.0, 2, 1.0, 0, 0, 0),
     (3, 1.0, 40, 0.0, 2, 1.0, 0, 0, 0), (6, 0.8, 3, 1.0, 5, 1.0, 0, 0, 0), (12, 0.9, 14, 0.9, 11, 0.8, 0, 0, 0),
@@ -227,7 +235,7 @@ def compiled(tree: str, block: Column) -> Column:
 def learn(spark: SparkSession, labelled: list[tuple[float, ...]] | None = None) -> str:
     """Train the tree on labelled blocks; returns it in printed form, for :func:`compiled`."""
     rows = spark.createDataFrame([tuple(map(float, row)) for row in labelled or LABELLED_BLOCKS], [*FEATURES, "label"])
-    return DecisionTreeClassifier(maxDepth=5, maxBins=64).fit(
+    return DecisionTreeClassifier(maxDepth=6, maxBins=64).fit(
         rows.select("label", array_to_vector(F.array(*FEATURES)).alias("features"))).toDebugString
 
 

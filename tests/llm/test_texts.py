@@ -151,7 +151,7 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "<p>no</p>"
 <p>See <a href="/x">this page</a> for&nbsp;more.</p><section id="comments"><p>I liked this article very much, thank you for it.</p></section>
 </article><aside><p>Other stories that you may like to read on this site today.</p></aside><footer>&copy; 2020 Site</footer>"""
 UNMARKED = """<body><div><a href="/">Home</a></div><div><a href="/b">All news</a></div>
-<div><p>{0}</p><p>{0}</p><p>{0}</p></div><div><a href="/c">About us</a></div><div><a href="/d">Contact</a></div></body>"""
+<div><h1>Ada</h1><p>{0}</p><h2>Early life</h2><p>{0}</p><p>{0}</p><p>So it ended.</p></div><div><a href="/c">About us</a></div><div><a href="/d">Contact</a></div></body>"""
 
 
 def test_main_text_of_pages(spark):
@@ -161,7 +161,7 @@ def test_main_text_of_pages(spark):
     tree = page_text.learn(spark)
     found = sorted(map(tuple, page_text.main_text(pages, tree, "html", "page_id").collect()))
     main = "A & B\nFirst paragraph with bold words and a break.\nShort.\nSee this page for more."
-    assert found[:5] == [(1, main), (1, main), (2, ""), (3, ""), (4, "\n".join([long] * 3))]
+    assert found[:5] == [(1, main), (1, main), (2, ""), (3, ""), (4, "\n".join(["Ada", long, "Early life", long, long, "So it ended."]))]
     assert found[6] == (6, "deep")
     assert page_text.main_text(pages.limit(0), tree, "html", "page_id").count() == 0
 
