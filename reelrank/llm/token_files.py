@@ -139,10 +139,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
                               names=["file", "first_id", "n_docs", "n_ids", "doc_ids"])
 
     files = written(ordered.mapInArrow(write, "file string, first_id long, n_docs long, n_ids long, doc_ids binary"), "token-manifest")
-    # One row per file, each made by one task: this order is over files, not documents.
+    # One short row per file, each made by one task: this order is over files, not documents, and goes without their ids.
     before = Window.orderBy("first_id", "file").rowsBetween(Window.unboundedPreceding, -1)
-    return (files.withColumn("ids_before", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
-            .withColumn("docs_before", F.coalesce(F.sum("n_docs").over(before), F.lit(0))))
+    sums = (files.select("file", "first_id", "n_docs", "n_ids")
+            .select("file", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("ids_before"),
+                    F.coalesce(F.sum("n_docs").over(before), F.lit(0)).alias("docs_before")))
+    return files.join(sums, "file")
 
 
 class TokenFile:

@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from llm.odd_rows import frame, rows
 from reelrank.llm import bpe, jobs, token_files
@@ -54,6 +56,22 @@ def test_token_files_round_trip(spark):
     assert token_files.read_token_files(empty, folder).count() == 0
 
 
+def test_running_sums_over_files_go_without_document_ids(spark):
+    definition = Tokenizer(WordLevel({"end": 0, "other": 1, "a": 2}, unk_token="other"))
+    definition.pre_tokenizer = WhitespaceSplit()
+    docs = spark.createDataFrame([(i, "a b " * (i % 5)) for i in range(400)], "doc_id long, text string")
+    manifest = token_files.write_token_files(docs, new_work_dir(spark, "tokens"), definition.to_str(), end_id=0)
+    assert manifest.columns == ["file", "first_id", "n_docs", "n_ids", "doc_ids", "ids_before", "docs_before"]
+    n_docs = n_ids = 0
+    for row in manifest.orderBy("first_id").collect():
+        assert (row.docs_before, row.ids_before) == (n_docs, n_ids)
+        n_docs, n_ids = n_docs + row.n_docs, n_ids + row.n_ids
+    assert (n_docs, n_ids) == (400, 400 + sum(2 * (i % 5) for i in range(400)))
+    plan = manifest._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    below = plan[next(i for i, line in enumerate(plan) if "Window [" in line) + 1]
+    assert "n_ids" in below and "doc_ids" not in below
+
+
 def test_elias_fano_selects_any_value():
     draw = np.random.default_rng(4)
     for n, top in ((0, 0), (1, 0), (1, 999), (5, 0), (3 * SAMPLE + 7, 50), (4000, 10**12), (2 * SAMPLE, 10**6)):
