@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelrank.llm import bpe, decontaminate, language, licenses, page_text, quality, simhash, suffix_dedup, token_files, top_k
+from reelrank.llm import bpe, decontaminate, language, licenses, mixing, page_text, quality, simhash, suffix_dedup, token_files, top_k
 from reelrank.llm.tables import read
 from reelrank.session import new_work_dir
 
@@ -90,3 +90,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, and which."""
     return decontaminate.benchmark_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix takes of each document when sources weigh 5, 2, 1 and so on, and scraps of under 100 words count less."""
+    liked = F.least(F.col("size"), F.lit(100)) / 100
+    return mixing.mix(read(spark, folder, "documents"), weights=[5, 2, 1], most_times=3, preference=liked)
