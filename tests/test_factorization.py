@@ -54,7 +54,7 @@ def _sequential_epoch(factors, mu, cells, blocks, lr=0.01, reg=0.01):
 
 
 def test_epoch_equals_sequential_order(spark):
-    # Made-up ratings; with one block the epoch is plain sequential SGD in (user, item) order.
+    # Made-up ratings; with one block the epoch is plain sequential SGD in the order of its batches.
     rng = np.random.default_rng(3)
     rows = [(int(u), int(i), float(rng.integers(1, 11)) / 2) for u in range(12) for i in range(9)
             if rng.random() < 0.5]
@@ -63,12 +63,47 @@ def test_epoch_equals_sequential_order(spark):
     start = {(r.side, r.key): (r.bias, r.factors) for r in model.factors.collect()}
     got = {(r.side, r.key): (r.bias, r.factors) for r in
            mf.sgd_epoch(model, cells, blocks=1, checkpoint=False).factors.collect()}
-    users, items = _sequential_epoch(start, model.mu, [(0, u, i, r) for u, i, r in rows], 1)
+    rows.sort()
+    order, starts = mf.conflict_free(*(np.unique([row[side] for row in rows], return_inverse=True)[1] for side in (0, 1)))
+    assert sorted(order) == list(range(len(rows))) and len(starts) < len(rows)
+    for low, high in zip(starts, [*starts[1:], len(rows)]):
+        for side in (0, 1):
+            assert len({rows[i][side] for i in order[low:high]}) == high - low
+    users, items = _sequential_epoch(start, model.mu, [(turn, *rows[i]) for turn, i in enumerate(order)], 1)
     for u, (b, v) in users.items():
         assert got[("user", u)][0] == pytest.approx(b)
         assert got[("user", u)][1] == pytest.approx(v)
     for i, (b, v) in items.items():
         assert got[("item", i)][0] == pytest.approx(b)
+        assert got[("item", i)][1] == pytest.approx(v)
+
+
+def test_busy_items_train_in_copies(monkeypatch):
+    index = np.array([0, 2, 2, 2, 0, 2, 2, 2, 2])
+    monkeypatch.setattr(mf, "TURNS", 3)
+    copy, owner = mf._copies(index, 4)
+    assert owner.tolist() == [0, 1, 2, 2, 2, 3] and (owner[copy] == index).all()
+    assert np.bincount(copy).max() == 3
+
+
+def test_lists_stay_exact_when_items_stop_early(spark):
+    # Made-up factors of very different lengths; some users rated most items.
+    rng = np.random.default_rng(4)
+    rows = [("user", u, float(rng.normal()), rng.normal(0, 1, 3).tolist()) for u in range(40)]
+    rows += [("item", i, float(rng.normal() * 3 ** -(i % 7)), (rng.normal(0, 1, 3) * 3.0 ** -(i % 7)).tolist()) for i in range(300)]
+    model = mf.MFModel(spark.createDataFrame(rows, mf.FACTOR_SCHEMA), 3.0, 3)
+    rated = {(u, i) for u in range(40) for i in range(300) if rng.random() < (0.98 if u % 10 == 0 else 0.05)}
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+    try:
+        found = mf.user_top_k(model, spark.createDataFrame(list(rated), "user_id long, movie_id long"), 10).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    want = []
+    for _, u, bias, p in rows[:40]:
+        scores = sorted((-(3.0 + bias + b + float(np.dot(p, q))), i) for _, i, b, q in rows[40:] if (u, i) not in rated)
+        want += [(u, rank, i, pytest.approx(-score)) for rank, (score, i) in enumerate(scores[:10], 1)]
+    assert sorted(map(tuple, found)) == want
 
 
 def test_training_recovers_planted_factors(spark):
