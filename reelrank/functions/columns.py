@@ -26,9 +26,9 @@ def col(c: str | Column) -> Column:
 # ---------------------------------------------------------------- ratings
 
 def rating_known(c: str | Column = "rating") -> Column:
-    """The rating is a number: neither null nor NaN."""
+    """The rating is a finite number: neither null nor NaN nor infinite."""
     c = col(c)
-    return c.isNotNull() & ~F.isnan(c)
+    return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
 def rating_valid(c: str | Column = "rating") -> Column:
@@ -150,7 +150,7 @@ def title_match_score(q_norm: Column, q_sorted: Column, t_norm: Column, t_sorted
 # ------------------------------------------------------------------ times
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
-_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-5][0-9])|T([0-9]{2}):([0-9]{2}):([0-5][0-9])Z)$"
+_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-5][0-9])|T([0-9]{2}):([0-9]{2}):([0-5][0-9])Z)\z"
 
 # The last whole Unix second that a timestamp in microseconds can hold.
 LAST_SECOND = (2**63 - 1) // 10**6
@@ -164,7 +164,7 @@ def parse_utc_time(text: str | Column) -> Column:
     Nothing depends on the session time zone.
     """
     t = col(text)
-    digits = t.rlike("^[0-9]+$") & (t.try_cast("long") <= LAST_SECOND)
+    digits = t.rlike(r"^[0-9]+\z") & (t.try_cast("long") <= LAST_SECOND)
     epoch = F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
     seconds = F.when(digits, F.timestamp_add("SECOND", t.try_cast("long"), epoch))
 
