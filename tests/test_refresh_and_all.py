@@ -5,23 +5,33 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
-from reelrank.operators import refresh, similar_movies as sm
-from reelrank.plans import recommenders as rc
-from reelrank.plans.refresh_jobs import apply_changes
+from reelrank.operators import ingest, similar_movies as sm
+from reelrank.plans import recommenders as rc, refresh_jobs
 from reelrank.sources import tables as T
 
 
-def test_refresh_equals_full_recompute(spark, sf_odd):
+def test_refresh_equals_full_recompute(spark, sf_odd, tmp_path, monkeypatch):
+    """Files come in two deliveries; after each, the stored lists equal those built from all that has arrived."""
     movies, ratings = T.movies(spark, sf_odd), T.ratings(spark, sf_odd)
-    new_movies, new_ratings = apply_changes(movies, ratings, T.catalog_lines(spark, sf_odd),
-                                            T.rating_lines(spark, sf_odd))
-    base_g = sm.genre_neighbors_all(movies).cache()
-    got_g, _ = refresh.refresh_genre_neighbors(movies, new_movies, base_g)
-    assert_same_rows(spark_rows(got_g), spark_rows(sm.genre_neighbors_all(new_movies)))
-    base_r = sm.rating_neighbors_all(ratings).cache()
-    got_r, ids = refresh.refresh_rating_neighbors(ratings, new_ratings, base_r)
-    assert_same_rows(spark_rows(got_r), spark_rows(sm.rating_neighbors_all(new_ratings)))
-    assert ids.count() < new_ratings.select("movie_id").distinct().count()
+    lines = {name: getattr(T, name)(spark, sf_odd).cache() for name in ("catalog_lines", "rating_lines")}
+    job = lambda: refresh_jobs.incremental_neighbor_refresh(spark, sf_odd, str(tmp_path))
+    for part in (0.5, 1):
+        arrived = {}
+        for name, all_lines in lines.items():
+            batches = sorted(row.batch for row in all_lines.select("batch").distinct().collect())
+            arrived[name] = all_lines.where(F.col("batch").isin(batches[:int(len(batches) * part)]))
+            monkeypatch.setattr(T, name, lambda spark, folder, name=name: arrived[name])
+        found = job()
+        changes = ingest.parse_catalog_lines(arrived["catalog_lines"]).where("error is null")
+        drops = ingest.parse_rating_lines(arrived["rating_lines"]).where("error is null").select("user_id", "movie_id", "rating", "rated_at")
+        catalog = ingest.upsert_catalog(ingest.catalog_state(movies), changes)
+        want = {"genre": sm.genre_neighbors_all(catalog), "rating": sm.rating_neighbors_all(ratings.unionByName(drops))}
+        for name, table in want.items():
+            mine = found.where(F.col("table") == name)
+            assert_same_rows(spark_rows(mine.select(table.columns)), spark_rows(table))
+            assert mine.where("refreshed").count() > 0
+    files = set(tmp_path.rglob("*"))
+    assert job().count() == found.count() and set(tmp_path.rglob("*")) == files
 
 
 def test_recommend_all_queries(spark, sf_small, tmp_path):
