@@ -39,8 +39,9 @@ MARK = b"TOKENEF1"
 REMEMBERED_WORDS = 800_000
 # Bytes of text encoded together; a longer text is encoded by itself.
 TEXT_AT_ONCE = 4 << 20
-# Ids read at once; a longer document is read by itself.
+# Ids and documents read at once; a longer document is read by itself.
 IDS_AT_ONCE = 1 << 20
+DOCS_AT_ONCE = 8192
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -142,7 +143,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     # One short row per file, each made by one task: this order is over files, not documents, and goes without their ids.
     before = Window.orderBy("first_id", "file").rowsBetween(Window.unboundedPreceding, -1)
     sums = (files.select("file", "first_id", "n_docs", "n_ids")
-            .select("file", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("ids_before"),
+            .select("file", F.row_number().over(Window.orderBy("first_id", "file")).alias("number"), F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("ids_before"),
                     F.coalesce(F.sum("n_docs").over(before), F.lit(0)).alias("docs_before")))
     return files.join(sums, "file")
 
@@ -182,9 +183,9 @@ def read_token_files(manifest: DataFrame, folder: str, id_col: str = "doc_id") -
             doc_ids = EliasFano.from_bytes(row["doc_ids"])
             with store.open_input_file(f"{root}/{row['file']}") as source:
                 file, first = TokenFile(source), 0
-                bounds = file.bounds.select(0, file.bounds.n)
                 while first < len(file):
-                    end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + IDS_AT_ONCE, "right")) - 1)
+                    bounds = file.bounds.select(first, min(DOCS_AT_ONCE, len(file) - first) + 1)
+                    end = first + max(1, int(np.searchsorted(bounds, bounds[0] + IDS_AT_ONCE, "right")) - 1)
                     at, ids = file.documents(first, end - first)
                     cuts = (at - at[0]).tolist()
                     yield pa.record_batch([doc_ids.select(first, end - first) + row["first_id"], at[:-1] + row["ids_before"],
@@ -192,4 +193,5 @@ def read_token_files(manifest: DataFrame, folder: str, id_col: str = "doc_id") -
                                           names=["id", "start", "ids"])
                     first = end
 
-    return (manifest.repartition("file").mapInArrow(read, "id long, start long, ids binary").withColumnRenamed("id", id_col))
+    # One file a task, however small the manifest is.
+    return (manifest.repartitionById(max(1, manifest.count()), "number").mapInArrow(read, "id long, start long, ids binary").withColumnRenamed("id", id_col))
