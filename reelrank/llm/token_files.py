@@ -61,6 +61,9 @@ class WordTokenizer:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        # Where a sign after a letter or digit is a word of its own, peeling it off leaves far fewer different words.
+        cut = self.tokenizer.pre_tokenizer
+        self.peels = cut is not None and all(len(cut.pre_tokenize_str(word)) == 2 for word in ("a,", "a.", "9,", "9."))
         self.forget()
 
     def forget(self) -> None:
@@ -82,7 +85,10 @@ class WordTokenizer:
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each has."""
-        split = pc.split_pattern(pc.ascii_lower(texts), " ")
+        texts = pc.ascii_lower(texts)
+        if self.peels:
+            texts = pc.replace_substring_regex(texts, r"([a-z0-9])([,.])[ \n]", r"\1 \2 ")
+        split = pc.split_pattern(texts, " ")
         words = split.flatten().dictionary_encode()
         word = self.numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
         lengths = self.lengths[word]
@@ -143,7 +149,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     # One short row per file, each made by one task: this order is over files, not documents, and goes without their ids.
     before = Window.orderBy("first_id", "file").rowsBetween(Window.unboundedPreceding, -1)
     sums = (files.select("file", "first_id", "n_docs", "n_ids")
-            .select("file", F.row_number().over(Window.orderBy("first_id", "file")).alias("number"), F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("ids_before"),
+            .select("file", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("ids_before"),
                     F.coalesce(F.sum("n_docs").over(before), F.lit(0)).alias("docs_before")))
     return files.join(sums, "file")
 
@@ -193,5 +199,5 @@ def read_token_files(manifest: DataFrame, folder: str, id_col: str = "doc_id") -
                                           names=["id", "start", "ids"])
                     first = end
 
-    # One file a task, however small the manifest is.
-    return (manifest.repartitionById(max(1, manifest.count()), "number").mapInArrow(read, "id long, start long, ids binary").withColumnRenamed("id", id_col))
+    # About one file a task, however small the manifest is.
+    return (manifest.repartition(max(1, manifest.count()), "file").mapInArrow(read, "id long, start long, ids binary").withColumnRenamed("id", id_col))
