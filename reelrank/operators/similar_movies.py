@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.columns import display_score, genre_set_key, rating_known
+from reelrank.functions.columns import display_score, genre_set_key, rank_score, rating_known
 from reelrank.operators import neighbors as nb
 from reelrank.operators.catalog import movie_positions
 from reelrank.operators.text import fit_tfidf
@@ -239,3 +239,25 @@ def co_rated_movies(ratings: DataFrame, k: int = 10) -> DataFrame:
     top = nb.top_k_counts(nb.both_ways(pairs, "n"), k)
     return top.select(F.col("a").alias("movie_id"), "rank", F.col("b").alias("other_id"),
                       F.col("n").alias("n_users"))
+
+
+def item_based_recommend(lists: DataFrame, current: DataFrame, rated: DataFrame, movies: DataFrame, k: int = 10,
+                         liked_above: float = 3.5) -> DataFrame:
+    """Per user, the k unrated catalog movies nearest to the movies that the user liked.
+
+    ``lists`` are neighbour lists (movie_id, rank, neighbor_id, score). A
+    movie's score for a user is the sum of its scores in the lists of the
+    movies that the user rates above ``liked_above`` in ``current``. ``rated`` has
+    the pairs to leave out. A movie's list travels as one short array, so the
+    join makes one row for each liked movie, and adaptive execution can split
+    the likes of a popular one among tasks.
+    """
+    near = (lists.where(F.col("score") != 0).groupBy("movie_id")
+            .agg(F.collect_list(F.struct(F.col("neighbor_id").alias("b"), "score")).alias("near")))
+    liked = current.where(F.col("rating") > liked_above).select("user_id", "movie_id")
+    scores = (liked.join(near, "movie_id").select("user_id", F.inline("near"))
+              .groupBy("user_id", F.col("b").alias("movie_id")).agg(F.sum("score").alias("score")).where("score > 0"))
+    unrated = (scores.join(movies.select("movie_id"), "movie_id", "left_semi")
+               .join(rated.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti"))
+    order = Window.partitionBy("user_id").orderBy(rank_score("score").desc(), "movie_id")
+    return unrated.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("user_id", "rank", "movie_id", "score")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.functions.columns import rating_row_valid
 from reelrank.operators import factorization as mf
 from reelrank.operators.popularity import leave_last_out_split
 from reelrank.operators.ratings import user_title_cells
@@ -113,6 +114,30 @@ def mf_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return shape(df, "n_test bigint, rmse double, baseline_rmse double, train_rmse double, epochs int")
 
 
+def holdout_by_time(ratings: DataFrame, movies: DataFrame, cutoff: str, epochs: int = TRAIN_EPOCHS) -> DataFrame:
+    """Train on ratings before ``cutoff``; errors on all later ones, by whether the model knows user and movie."""
+    valid = ratings.where(rating_row_valid()).join(movies.select("movie_id"), "movie_id", "left_semi")
+    later = F.col("rated_at") >= F.lit(cutoff).cast("timestamp_ntz")
+    cells = lambda rows: rows.groupBy("user_id", "movie_id").agg(F.avg("rating").alias("rating"))
+    model, _ = mf.train(cells(valid.where(~later)), epochs=epochs)
+    known = F.col("b_user").isNotNull() & F.col("b_item").isNotNull()
+    parts = [F.coalesce(F.col(x), F.lit(0.0)) for x in ("b_user", "b_item", "dot")]
+    scored = mf.predict(model, cells(valid.where(later))).select(
+        F.explode(F.array(F.lit("all"), F.when(known, "known").otherwise("new"))).alias("part"),
+        (F.col("rating") - model.mu).alias("base"), (F.col("rating") - model.mu - sum(parts)).alias("error"))
+    found = scored.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(F.col("base") ** 2)).alias("baseline_rmse"),
+                                       F.sqrt(F.avg(F.col("error") ** 2)).alias("rmse"))
+    every = ratings.sparkSession.createDataFrame([("all",), ("known",), ("new",)], "part string")
+    return every.join(found, "part", "left").fillna(0, ["n"])
+
+
+def mf_holdout_by_time(spark: SparkSession, folder: str, cutoff: str = "2014-01-01 00:00:00") -> DataFrame:
+    """Error on ratings from ``cutoff`` on of a factorization trained on those before, against their mean."""
+    ensure_checkpoint_dir(spark)
+    df = holdout_by_time(T.ratings(spark, folder), T.movies(spark, folder), cutoff)
+    return shape(df, "part string, n bigint, baseline_rmse double, rmse double")
+
+
 def mf_user_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Per user, the ten unrated catalog movies with the highest predicted rating."""
     ensure_checkpoint_dir(spark)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import matching, similar_movies as sm, text
+from reelrank.operators.ratings import current_ratings
 from reelrank.plans.shape import shape
 from reelrank.sources import tables as T
 
@@ -93,6 +94,13 @@ def rating_neighbors_all(spark: SparkSession, folder: str) -> DataFrame:
     return shape(sm.rating_neighbors_all(T.ratings(spark, folder)), NEIGHBORS)
 
 
+def item_based_user_recommend(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unrated movies per user, nearest by rating vectors to the movies that the user rated well."""
+    ratings = T.ratings(spark, folder)
+    df = sm.item_based_recommend(sm.rating_neighbors_all(ratings), current_ratings(ratings), ratings, T.movies(spark, folder))
+    return shape(df, "user_id bigint, rank int, movie_id bigint, score double")
+
+
 def co_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Ten movies most often co-rated with each movie."""
     return shape(sm.co_rated_movies(T.ratings(spark, folder)),

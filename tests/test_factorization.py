@@ -172,3 +172,11 @@ def test_user_top_k_excludes_rated(spark, sf_small):
     want = full.withColumn("rank", F.row_number().over(w)).filter("rank <= 10").select(
         "user_id", "rank", "movie_id", "prediction")
     assert_same_rows(spark_rows(top), spark_rows(want))
+
+
+def test_holdout_by_time(spark, sf_small):
+    found = {row.part: row for row in jobs.mf_holdout_by_time(spark, sf_small.replace("sf0.001", "sf0.01")).collect()}
+    assert set(found) == {"all", "known", "new"} and found["all"].n == found["known"].n + found["new"].n > 0
+    assert found["all"].rmse < found["all"].baseline_rmse
+    late = {row.part: row for row in jobs.mf_holdout_by_time(spark, sf_small, "2038-01-20 00:00:00").collect()}
+    assert [(late[x].n, late[x].rmse) for x in ("all", "known", "new")] == [(0, None)] * 3

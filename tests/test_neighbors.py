@@ -7,6 +7,7 @@ import pytest
 
 import brute
 from compare import assert_same_rows, spark_rows
+from reelrank.operators import similar_movies as sm
 from reelrank.plans import recommenders as rc
 
 
@@ -143,3 +144,32 @@ def test_co_rated_movies(spark, folder):
     n = n[n["rank"] <= 10]
     want = [(int(a), int(k), int(b), int(c)) for a, b, c, k in n.itertuples(index=False)]
     assert_same_rows(spark_rows(rc.co_rated_movies(spark, folder)), want)
+
+
+def test_item_based_user_recommend(spark, folder):
+    movies, ratings = brute.load(folder, "movies"), brute.load(folder, "ratings")
+    ids, cosine = brute.rating_sim(ratings)
+    lists = {int(i): [b for b, _ in brute.rank_lists(ids, cosine[row], i, 10)] for row, i in enumerate(ids)}
+    at, catalog = {int(i): row for row, i in enumerate(ids)}, set(movies.movie_id)
+    seen, latest = {}, {}
+    for user, movie, rating, time in zip(ratings.user_id, ratings.movie_id, ratings.rating, ratings.rated_at):
+        seen.setdefault(user, set()).add(movie)
+        if 0.5 <= rating <= 5 and str(time) != "NaT":
+            latest[user, movie] = max(latest.get((user, movie), (time, rating)), (time, rating))
+    scores = {}
+    for (user, movie), (_, rating) in latest.items():
+        for near in lists.get(movie, []) if rating > 3.5 else []:
+            if near in catalog and near not in seen[user]:
+                scores.setdefault(user, {}).setdefault(near, []).append(cosine[at[movie], at[near]])
+    want = []
+    for user, near in scores.items():
+        best = sorted((-round(sum(x), 9), i) for i, x in near.items() if sum(x) > 0)[:10]
+        want += [(int(user), rank, int(i), -score) for rank, (score, i) in enumerate(best, 1)]
+    assert_same_rows(spark_rows(rc.item_based_user_recommend(spark, folder)), want)
+
+
+def test_infinite_ratings_count_as_unknown(spark):
+    rows = [(user, movie, 4.0) for user in range(3) for movie in range(5)]
+    odd = spark.createDataFrame([*rows, (0, 1, float("inf")), (1, 2, float("-inf"))], "user_id long, movie_id long, rating double")
+    plain = spark.createDataFrame(rows, odd.schema)
+    assert_same_rows(spark_rows(sm.rating_neighbors_all(odd, 3, more_than=2)), spark_rows(sm.rating_neighbors_all(plain, 3, more_than=2)))
