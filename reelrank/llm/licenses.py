@@ -43,6 +43,11 @@ SENTENCES = {
 GNU = [("GPL", "general public", ["1.0", "2.0", "3.0"]), ("AGPL", "affero general public", ["3.0"]),
        ("LGPL", "lesser general public", ["2.1", "3.0"]), ("LGPL", "library general public", ["2.0"])]
 LATER = ["", " or later", " or any later version", " or at your option any later version"]
+# The second title line of full licence texts.
+DATES = {"GPL-1.0": "version 1 february 1989", "GPL-2.0": "version 2 june 1991", "GPL-3.0": "version 3 29 june 2007", "AGPL-3.0": "version 3 19 november 2007",
+         "LGPL-2.0": "version 2 june 1991", "LGPL-2.1": "version 2.1 february 1999", "LGPL-3.0": "version 3 29 june 2007",
+         "Apache-2.0": "version 2.0 january 2004"}
+TITLES = {"apache license": "Apache", **{f"gnu {name} license": short for short, name, _ in GNU}}
 # Which sequences of sentences make a licence. Earlier rules come first and use up their sentences.
 RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
@@ -54,6 +59,7 @@ RULES = [
     ("Apache-2.0", ["apache-2.0", "apache-comply"]),
     ("Unlicense", ["unlicense"]),
     ("MPL-2.0", ["mpl"]),
+    *[(spdx, [f"{spdx.split('-')[0].lower()}-title", f"dated-{date.replace(' ', '-')}"]) for spdx, date in DATES.items()],
     # A semicolon parts the notice from its version.
     *[(f"{short}-{v}", [f"{short.lower()}-notice", f"version-{v}"]) for short, v in sorted({(short, v) for short, _, versions in GNU for v in versions})],
 ]
@@ -83,8 +89,12 @@ SUBJECTS = ["", "this work is ", "this project is ", "this software is ", "this
 
 # Words that a line begins with only where a sentence begins.
 FIRST_WORDS = r"Licensed|Released|Distributed|Available|This|Permission|Redistribution|You[^\p{L}]+may|The[^\p{L}]+ASF"
-# White space after a sentence or a part of one, but not that in "v. 2.0".
-ENDS = r"(?<=[.!?:;])(?!(?<=\b[vV]\.)[^\p{L}\p{N}]+\p{N})\s+"
+# White space after a sentence or a part of one, but not that in "v. 2.0",
+# nor that in "Example Inc. nor the names of".
+ENDS = r"(?<=[.!?:;])(?!(?<=\b[vV]\.)[^\p{L}\p{N}]+\p{N}|\s+nor\s+the\s+names\b)\s+"
+# Where a known sentence has a free place for the owner's name, and how the sentence fills it.
+OWNER = r"^neither the names? of .{1,300}? nor the names of (?:its|their|the) contributors"
+HOLDER = "neither the name of the copyright holder nor the names of its contributors"
 # The licences in a line like "SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR MIT".
 _ID = r"[A-Za-z0-9](?:[\w.:-]*[A-Za-z0-9])?\+?"
 SPDX_LINE = rf"SPDX-License-Identifier:([ \t(]*{_ID}(?:[ \t)]+(?:AND|OR|WITH|and|or|with)[ \t(]+{_ID})*)"
@@ -116,7 +126,9 @@ def known_sentences() -> list[tuple[str, str, str | None]]:
              for opening in OPENINGS for subject in SUBJECTS]
     named += [(f"the asf licenses this file to you under {name}", "Apache-2.0") for name in NAMES["Apache-2.0"]]
     named += [(SPDX_SENTENCE + re.sub("[^a-z0-9.]+", " ", spdx.lower()), spdx) for spdx in IDENTIFIERS]
-    known = [(text, name, None) for name, text in SENTENCES.items()] + gnu_notices() + [(text, spdx.lower(), spdx) for text, spdx in named]
+    titles = [(text, f"{short.lower()}-title", None) for text, short in TITLES.items()] + [(date, f"dated-{date.replace(' ', '-')}", None) for date in DATES.values()]
+    titles.append(("mozilla public license version 2.0", "mpl-2.0", "MPL-2.0"))
+    known = [(text, name, None) for name, text in SENTENCES.items()] + titles + gnu_notices() + [(text, spdx.lower(), spdx) for text, spdx in named]
     return list({row[0]: row for row in known}.values())
 
 
@@ -131,7 +143,8 @@ def spdx_sentences(text: Column) -> Column:
 
 def normal_form(sentence: Column) -> Column:
     """Lower-case words and numbers with single spaces, without full stops at the end."""
-    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+", " ")), r"[. ]+$", "")
+    plain = F.regexp_replace(F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+", " ")), r"[. ]+$", "")
+    return F.when(plain.startswith("neither the name"), F.regexp_replace(plain, OWNER, HOLDER)).otherwise(plain)
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

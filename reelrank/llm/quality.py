@@ -90,7 +90,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     share = int((1 << 20) * max_rows / max(1, labels.count())) + 1
     # Bounded by max_rows, so every task can hold it.
     chosen = F.broadcast(labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share))
-    rows = written(with_statistics(docs.withColumnRenamed(id_col, "id").select("id", text_col).join(chosen, "id"), text_col, "label"), "quality-sample")
+    rows = written(with_statistics(docs.select(F.col(id_col).alias("id"), text_col).join(chosen, "id"), text_col, "label"), "quality-sample")
     count, mean = rows.agg(F.count("*"), F.avg("label")).first()
     if not count or mean in (0.0, 1.0):
         return RuleEnsemble(0.0 if not count else (mean - 0.5) * 10, {})
