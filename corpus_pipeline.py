@@ -36,12 +36,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages of 100 bytes or more that occur earlier; those of which nothing is left go."""
-    others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    cut = suffix_dedup.remove_repeated_passages(docs, 100, "doc_id", "text", *others, whole_characters=True)
-    cut = cut.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", F.col("kept").cast("string"))
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+    # The other columns travel as one, so that none can clash with what the operation returns.
+    others = F.struct("doc_id", *[F.col(name) for name in docs.columns if name not in ("doc_id", "text")]).alias("document")
+    cut = suffix_dedup.remove_repeated_passages(docs.select("doc_id", "text", others), 100, "doc_id", "text", "document", whole_characters=True)
+    text = F.col("kept").cast("string")
+    new = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
+    return (cut.where("n_removed = 0 or n_removed < n_bytes")
+            .select(*[new.get(name, F.col("document")[name]).alias(name) for name in docs.columns]))
 
 
 def keep_benchmark_out(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
