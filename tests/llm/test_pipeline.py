@@ -34,3 +34,13 @@ def test_one_of_repeated_rows_stays(spark, sf_small):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, frame(spark), sf_small)
     assert kept.groupBy("doc_id").count().where(F.col("count") > 1).count() == 0
     assert {4} <= {row.doc_id for row in kept.collect()} and 5 not in {row.doc_id for row in kept.collect()}
+
+
+@pytest.mark.parametrize("stage", corpus_pipeline.STAGES[:-1], ids=lambda stage: stage[0])
+def test_stages_pass_on_columns_of_any_name(spark, sf_small, stage):
+    names = ("id", "kept", "n_removed", "n_bytes", "n_spans", "document", "component_id", "n_chars", "label", "runs")
+    docs = frame(spark).withColumns({name: F.concat(F.lit(name), F.col("doc_id")) for name in names})
+    kept = stage[1](spark, docs, sf_small)
+    assert kept.columns == docs.columns
+    for row in kept.collect():
+        assert [row[name] for name in names if name != "n_chars"] == [f"{name}{row.doc_id}" for name in names if name != "n_chars"]
