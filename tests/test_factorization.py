@@ -180,3 +180,16 @@ def test_holdout_by_time(spark, sf_small):
     assert found["all"].rmse < found["all"].baseline_rmse
     late = {row.part: row for row in jobs.mf_holdout_by_time(spark, sf_small, "2038-01-20 00:00:00").collect()}
     assert [(late[x].n, late[x].rmse) for x in ("all", "known", "new")] == [(0, None)] * 3
+
+
+def test_written_matrices_hold_the_predictions(spark, sf_small, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "TRAIN_EPOCHS", 1)
+    cells = jobs.mf_train_recommend(spark, sf_small, str(tmp_path)).select("user_id", "movie_id", "prediction", "recommend").toPandas()
+    wide = cells.pivot(index="user_id", columns="movie_id")
+    for name, column in (("predicted", "prediction"), ("recommend", "recommend")):
+        header, *lines = [row.value for row in spark.read.text(str(tmp_path / name)).collect()]
+        assert header.split(",")[1:] == [str(x) for x in wide[column].columns]
+        found = {int(line.split(",")[0]): [float(x) for x in line.split(",")[1:]] for line in lines}
+        assert set(found) == set(wide.index)
+        for user in list(found)[::25]:
+            assert found[user] == pytest.approx(wide[column].loc[user].tolist())
