@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.columns import display_score, genre_set_key, rank_score, rating_known
+from reelrank.functions.columns import display_score, genre_list, genre_set_key, rank_score, rating_known
 from reelrank.operators import neighbors as nb
 from reelrank.operators.catalog import movie_positions
 from reelrank.operators.text import fit_tfidf
@@ -261,3 +261,24 @@ def item_based_recommend(lists: DataFrame, current: DataFrame, rated: DataFrame,
                .join(rated.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti"))
     order = Window.partitionBy("user_id").orderBy(rank_score("score").desc(), "movie_id")
     return unrated.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("user_id", "rank", "movie_id", "score")
+
+
+def suggest_missing_genres(movies: DataFrame, ratings: DataFrame, k: int = 10, more_than: int = 80) -> DataFrame:
+    """Genres for catalog movies that have none, from the k movies with genres that are rated most alike.
+
+    Returns ``(movie_id, genre, title, share)``; ``share`` is the part of the
+    neighbours' cosines that belongs to those with the genre. Only movies
+    without genres are scored on the left of the user join.
+    """
+    listed = movies.select("movie_id", "title", genre_list("genres").alias("names"))
+    bare, known = listed.where(F.size("names") == 0), listed.where(F.size("names") > 0)
+    cells = _materialised(active_rating_cells(ratings, more_than).join(movies.select("movie_id"), "movie_id", "left_semi"))
+    pairs = (nb.cosine_item_pairs(cells, bare.select("movie_id")).where(rank_score("score") > 0)
+             .join(known.select(F.col("movie_id").alias("b")), "b", "left_semi"))
+    own = Window.partitionBy("a")
+    near = (pairs.withColumn("place", F.row_number().over(own.orderBy(rank_score("score").desc(), "b"))).where(F.col("place") <= k)
+            .withColumn("share", F.col("score") / F.sum("score").over(own)))
+    shares = (near.join(known.select(F.col("movie_id").alias("b"), "names"), "b")
+              .select(F.col("a").alias("movie_id"), F.explode("names").alias("genre"), "share")
+              .groupBy("movie_id", "genre").agg(F.sum("share").alias("share")))
+    return shares.join(bare.select("movie_id", "title"), "movie_id").select("movie_id", "genre", "title", "share")

@@ -138,6 +138,36 @@ def mf_holdout_by_time(spark: SparkSession, folder: str, cutoff: str = "2014-01-
     return shape(df, "part string, n bigint, baseline_rmse double, rmse double")
 
 
+# Ranks and regularisations to choose from.
+SETTINGS = [(3, 0.01), (3, 0.1), (10, 0.01), (10, 0.1)]
+
+
+def choose_settings(ratings: DataFrame, movies: DataFrame, model_dir: str, settings: list[tuple[int, float]] = SETTINGS,
+                    epochs: int = TRAIN_EPOCHS) -> DataFrame:
+    """Errors of each ``(k, reg)`` on every user's latest rating; one row each, the best marked ``chosen``.
+
+    The final model, trained with the chosen setting on all current ratings of
+    catalog movies, is saved under ``model_dir`` (see :func:`factorization.load_latest`).
+    Ties go to the smaller k, then to the larger reg.
+    """
+    split = leave_last_out_split(ratings.join(movies.select("movie_id"), "movie_id", "left_semi")).checkpoint(eager=True)
+    factors, mu = mf.train_settings(split.where("split = 'train'"), settings, epochs)
+    errors = {row.setting: row for row in mf.setting_errors(factors, mu, split.where("split = 'test'")).collect()}
+    # One row for each setting, whatever the size of the data.
+    rows = [(k, reg, errors[i].n_test, errors[i].baseline_rmse, errors[i].rmse) if i in errors else (k, reg, 0, None, None)
+            for i, (k, reg) in enumerate(settings)]
+    best = min(rows, key=lambda row: (row[4] or 0.0, row[0], -row[1]))
+    mf.train(split, epochs=epochs, k=best[0], reg=best[1], model_dir=model_dir)
+    return ratings.sparkSession.createDataFrame([(*row, row is best) for row in rows],
+                                                "k int, reg double, n_test bigint, baseline_rmse double, rmse double, chosen boolean")
+
+
+def mf_choose_settings(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
+    """Choose rank and regularisation by held-out error, then train and save the final model."""
+    ensure_checkpoint_dir(spark)
+    return choose_settings(T.ratings(spark, folder), T.movies(spark, folder), model_dir or new_work_dir(spark, "mf-chosen"))
+
+
 def mf_user_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Per user, the ten unrated catalog movies with the highest predicted rating."""
     ensure_checkpoint_dir(spark)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.operators import matching, similar_movies as sm, text
+from reelrank.operators import evaluation, matching, similar_movies as sm, text
 from reelrank.operators.ratings import current_ratings
 from reelrank.plans.shape import shape
 from reelrank.sources import tables as T
@@ -101,6 +101,18 @@ def item_based_user_recommend(spark: SparkSession, folder: str) -> DataFrame:
     return shape(df, "user_id bigint, rank int, movie_id bigint, score double")
 
 
+def suggest_missing_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Genres for catalog movies without any, from the ten movies rated most alike."""
+    return shape(sm.suggest_missing_genres(T.movies(spark, folder), T.ratings(spark, folder)),
+                 "movie_id bigint, genre string, title string, share double")
+
+
+def compare_recommenders(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how high each kind of recommender lists the movie that a user rated next."""
+    return shape(evaluation.compare_recommenders(T.ratings(spark, folder), T.movies(spark, folder)),
+                 "method string, n_users bigint, hits bigint, hit_rate double, mrr double")
+
+
 def co_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Ten movies most often co-rated with each movie."""
     return shape(sm.co_rated_movies(T.ratings(spark, folder)),

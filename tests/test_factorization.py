@@ -193,3 +193,33 @@ def test_written_matrices_hold_the_predictions(spark, sf_small, tmp_path, monkey
         assert set(found) == set(wide.index)
         for user in list(found)[::25]:
             assert found[user] == pytest.approx(wide[column].loc[user].tolist())
+
+
+def test_settings_trained_together_equal_single_models(spark):
+    cells = spark.createDataFrame([(u, i, float(1 + (u * i) % 5)) for u in range(30) for i in range(20) if (u + i) % 3],
+                                  "user_id long, movie_id long, rating double")
+    settings = [(2, 0.01), (4, 0.1)]
+    factors, mu = mf.train_settings(cells, settings, epochs=2, blocks=2)
+    for place, (k, reg) in enumerate(settings):
+        alone, _ = mf.train(cells, epochs=2, k=k, reg=reg, blocks=2)
+        want = {(r.side, r.key): [r.bias, *r.factors] for r in alone.factors.collect()}
+        found = {(r.side, r.key): [r.bias, *r.factors] for r in factors.where(f"setting = {place}").collect()}
+        assert mu == alone.mu and found.keys() == want.keys()
+        assert all(found[key] == pytest.approx(want[key], abs=1e-12) for key in want)
+
+
+def test_choose_settings(spark, sf_small, tmp_path):
+    rows = jobs.mf_choose_settings(spark, sf_small.replace("sf0.001", "sf0.01"), str(tmp_path)).collect()
+    chosen = [row for row in rows if row.chosen]
+    assert [(row.k, row.reg) for row in rows] == [(3, 0.01), (3, 0.1), (10, 0.01), (10, 0.1)]
+    assert len(chosen) == 1 and chosen[0].rmse == min(row.rmse for row in rows) < chosen[0].baseline_rmse
+    saved, epochs = mf.load_latest(spark, str(tmp_path), chosen[0].k)
+    assert epochs == jobs.TRAIN_EPOCHS and len(saved.factors.first().factors) == chosen[0].k
+
+
+def test_choose_settings_without_held_out_ratings(spark, tmp_path):
+    movies = spark.createDataFrame([(1,)], "movie_id long")
+    ratings = spark.sql("select 1L user_id, 1L movie_id, 4D rating, timestamp_ntz'2020-01-01' rated_at")
+    rows = jobs.choose_settings(ratings, movies, str(tmp_path), epochs=1).collect()
+    assert [(row.n_test, row.rmse) for row in rows] == [(0, None)] * 4
+    assert [(row.k, row.reg) for row in rows if row.chosen] == [(3, 0.1)]
