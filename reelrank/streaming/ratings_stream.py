@@ -4,10 +4,11 @@ Every job reads its table as a file stream with the declared schema, runs to
 the end of the available data (``availableNow``) and can be restarted with
 the same work folder: the checkpoint records which files were processed.
 
-Stateful aggregates run in update mode and write each micro-batch's changed
-keys to an upsert log, one folder per batch id (overwritten, so a replayed
-batch after a crash replaces its own output instead of duplicating it). The
-current table is the newest log entry per key. No watermark is used because
+Stateful aggregates run in update mode and add each micro-batch's changed keys
+to a stored table, in which the newest entry of a key counts. A batch replayed
+after a crash adds the same entries again, which changes nothing. Entries of
+many batches are put together from time to time, so reading costs what the
+table costs, however many batches there were. No watermark is used because
 late rows must still count, however late; the state is one row per key.
 """
 
@@ -15,12 +16,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from reelrank.functions.columns import rating_row_valid, rating_valid
 from reelrank.operators import ingest
 from reelrank.plans.shape import shape
 from reelrank.session import new_work_dir
 from reelrank.sources import tables as T
+from reelrank.sources.table_store import TableStore
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -53,16 +56,24 @@ def _run(query_df: DataFrame, mode: str, work: str, name: str, sink) -> None:
     q.awaitTermination()
 
 
-def _upsert_log_sink(log: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
-    return sink
+def _newest(entries: DataFrame, keys: list[str]) -> DataFrame:
+    """The entry of the latest batch for each key."""
+    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+    return entries.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
 
 
-def _latest_from_log(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
-    entries = spark.read.parquet(log)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return entries.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "batch_id")
+def _maintained(changes: DataFrame, keys: list[str], work: str, name: str) -> DataFrame:
+    """Run a stateful aggregate to the end of its input; return the table that it keeps below ``work``."""
+    folder = f"{work}/table"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        store = TableStore(batch.sparkSession, folder)
+        store.append_folded("entries", batch.withColumn("batch_id", F.lit(batch_id).cast("long")), lambda rows: _newest(rows, keys))
+        store.commit()
+
+    _run(changes, "update", work, name, sink)
+    columns = StructType([*changes.schema.fields, StructField("batch_id", LongType())])
+    return _newest(TableStore(changes.sparkSession, folder).read("entries", columns), keys).drop("batch_id")
 
 
 # ------------------------------------------------------------ latest rating
@@ -78,8 +89,7 @@ def rating_stream_latest(spark: SparkSession, folder: str, work: str | None = No
     stream = stream_table(spark, folder, "ratings", max_files_per_trigger)
     latest = (stream.filter(rating_row_valid()).groupBy("user_id", "movie_id")
               .agg(F.max(F.struct("rated_at", "rating")).alias("latest")))
-    _run(latest, "update", work, "rating_latest", _upsert_log_sink(f"{work}/log"))
-    table = _latest_from_log(spark, f"{work}/log", ["user_id", "movie_id"])
+    table = _maintained(latest, ["user_id", "movie_id"], work, "rating_latest")
     return shape(table.select("user_id", "movie_id", F.col("latest.rating").alias("rating"),
                               F.col("latest.rated_at").alias("rated_at")),
                  "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz")
@@ -94,8 +104,7 @@ def stream_movie_stats(spark: SparkSession, folder: str, work: str | None = None
     stream = stream_table(spark, folder, "ratings", max_files_per_trigger)
     stats = (stream.filter(rating_valid()).groupBy("movie_id")
              .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")))
-    _run(stats, "update", work, "movie_stats", _upsert_log_sink(f"{work}/log"))
-    table = _latest_from_log(spark, f"{work}/log", ["movie_id"])
+    table = _maintained(stats, ["movie_id"], work, "movie_stats")
     return shape(table.select("movie_id", "n", "total", (F.col("total") / F.col("n")).alias("mean")),
                  "movie_id bigint, n bigint, total double, mean double")
 
@@ -108,8 +117,7 @@ def stream_daily_movie_counts(spark: SparkSession, folder: str, work: str | None
     daily = (stream.filter(rating_row_valid())
              .groupBy("movie_id", F.to_date("rated_at").alias("day"))
              .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")))
-    _run(daily, "update", work, "daily_counts", _upsert_log_sink(f"{work}/log"))
-    table = _latest_from_log(spark, f"{work}/log", ["movie_id", "day"])
+    table = _maintained(daily, ["movie_id", "day"], work, "daily_counts")
     return shape(table.select("movie_id", "day", "n", (F.col("total") / F.col("n")).alias("mean")),
                  "movie_id bigint, day date, n bigint, mean double")
 

@@ -13,6 +13,7 @@ import brute
 import ingest_reference as ref
 from compare import assert_same_rows, spark_rows
 from reelrank.operators import ratings as R
+from reelrank.sources import table_store
 from reelrank.streaming import ratings_stream as rs
 
 
@@ -43,6 +44,14 @@ def test_rating_stream_latest(spark, sf_small, source):
     assert_same_rows(spark_rows(got), spark_rows(want))
 
 
+def test_entries_of_many_batches_are_put_together(spark, sf_small, split_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_store, "MANY", 2)
+    got = rs.rating_stream_latest(spark, split_folder, str(tmp_path), max_files_per_trigger=1)
+    assert_same_rows(spark_rows(got), spark_rows(R.current_ratings(spark.read.parquet(f"{sf_small}/ratings.parquet"))))
+    store = table_store.TableStore(spark, f"{tmp_path}/table")
+    assert store.number >= 3 and len(store.parts) <= 2
+
+
 def test_restart_continues_without_repeats(spark, sf_small, split_folder, tmp_path):
     work = str(tmp_path / "work")
     first = rs.stream_movie_stats(spark, split_folder, work=work, max_files_per_trigger=1)
