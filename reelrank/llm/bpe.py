@@ -30,6 +30,10 @@ from reelrank.llm.tables import shuffle_partitions, text_blocks
 from reelrank.session import ship_package
 
 BLOCK_BYTES = 8 << 20
+# Partitions of blocks; beyond, a partition holds several blocks, one after the other.
+MOST_PARTITIONS = 20_000
+# Words that a task remembers. One that meets more forgets them and encodes later copies again.
+WORDS_REMEMBERED = 1 << 20
 # A byte that no UTF-8 text holds separates packed words.
 BREAK = b"\xff"
 
@@ -113,7 +117,7 @@ def encode(docs: DataFrame, rank_table: bytes, split_pattern: str, id_col: str =
                 docs = _pack_table(pa.Table.from_batches([batch.slice(low, high - low).select(["id", "text"])]))
                 yield pa.record_batch([pa.array([number], pa.int32()), pa.array([docs], pa.binary())], names=["block", "docs"])
 
-    dealt = texts.mapInArrow(pack_blocks, "block int, docs binary").repartition(max(blocks, buckets), "block")
+    dealt = texts.mapInArrow(pack_blocks, "block int, docs binary").repartition(min(max(blocks, buckets), MOST_PARTITIONS), "block")
 
     def distinct_words(block: pa.Table) -> pa.Table:
         words: set[str] = set()
@@ -134,6 +138,8 @@ def encode(docs: DataFrame, rank_table: bytes, split_pattern: str, id_col: str =
             out = []
             for packed in batch["words"].to_pylist():
                 words = zstandard.decompress(packed).split(BREAK)
+                if len(known) > WORDS_REMEMBERED:
+                    known.clear()
                 for word in words:
                     if word not in known:
                         known[word] = np.array(encoder.encode_ordinary(word.decode()), "<u4")

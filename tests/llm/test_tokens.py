@@ -29,6 +29,15 @@ def test_byte_bpe_equals_library_and_decodes(spark):
     assert bpe.encode(frame(spark, []), table, jobs.SPLIT_PATTERN).count() == 0
 
 
+def test_bounded_partitions_and_memory_give_the_same_ids(spark, monkeypatch):
+    table = jobs.tokenizer_file("byte_bpe_50k.tiktoken")
+    ids = lambda: sorted((row.doc_id, bytes(row.ids)) for row in bpe.encode(frame(spark), table, jobs.SPLIT_PATTERN, block_bytes=1000).collect())
+    want = ids()
+    monkeypatch.setattr(bpe, "MOST_PARTITIONS", 3)
+    monkeypatch.setattr(bpe, "WORDS_REMEMBERED", 5)
+    assert ids() == want
+
+
 def test_split_pattern_agrees_with_library_on_every_character():
     import regex
     table = jobs.tokenizer_file("byte_bpe_50k.tiktoken")
