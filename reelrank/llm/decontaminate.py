@@ -162,14 +162,15 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     A passage may differ from its item in ``edit_share`` of the item's
     characters. ``passage_end`` counts characters of the text in lower case with
-    single spaces. Null texts, and items of fewer than GRAM characters, match
-    nothing. Repeated documents are each returned, repeated items once for each
-    id. Further columns are ignored.
+    single spaces. Items of fewer than GRAM characters are too short to tell a
+    passage by: they match only documents that hold nothing else. Null texts and
+    items without characters match nothing. Repeated documents are each
+    returned, repeated items once for each id. Further columns are ignored.
     """
     ship_package(docs.sparkSession)
     items = (benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text"))
              .where("item is not null").distinct()
-             .withColumn("size", F.length("text")).where(F.col("size") >= GRAM))
+             .withColumn("size", F.length("text")).where(F.col("size") > 0))
     total = items.agg(F.sum("size")).first()[0] or 0
     slices = -(-total // SLICE_CHARACTERS)
     schema = f"{id_col} {docs.select(id_col).schema[0].dataType.simpleString()}, {item_col} long, edits int, passage_end long"
@@ -177,7 +178,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     parts = []
     for n in range(slices):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(slices)) == n).select("item", "text").orderBy("item", "text").toLocalIterator()
-        own = [(item, text) for item, text in ((row.item, normal(row.text)) for row in rows) if len(text) >= GRAM]
+        own = [(item, text) for item, text in ((row.item, normal(row.text)) for row in rows) if text]
         if own:
             parts.append(texts.mapInArrow(_searcher(docs, own, edit_share, id_col, text_col, item_col), schema))
     return reduce(DataFrame.union, parts) if parts else docs.sparkSession.createDataFrame([], schema)
@@ -187,15 +188,22 @@ def _searcher(docs: DataFrame, items: list[tuple[int, str]], edit_share: float,
     sent = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = Passages(sent.value, edit_share)
+        long = [item for item in sent.value if len(item[1]) >= GRAM]
+        passages = Passages(long, edit_share) if long else None
+        short: dict[str, list[int]] = {}
+        for item, text in sent.value:
+            if len(text) < GRAM:
+                short.setdefault(text, []).append(item)
         for batch in batches:
             rows: list[tuple[int, int, int, int]] = []
             first, texts, size = 0, [], 0
             for row, text in enumerate(batch[text_col]):
                 texts.append(normal(text.as_py()))
                 size += len(texts[-1])
+                rows += [(row, item, 0, len(texts[-1])) for item in short.get(texts[-1], ())]
                 if size >= CHARACTERS_AT_ONCE or row == len(batch) - 1:
-                    rows += [(first + at, passages.items[i][0], *found) for (at, i), found in passages.find(texts).items()]
+                    if passages:
+                        rows += [(first + at, passages.items[i][0], *found) for (at, i), found in passages.find(texts).items()]
                     first, texts, size = row + 1, [], 0
             row, item, edits, end = zip(*rows) if rows else ((), (), (), ())
             yield pa.record_batch([batch[id_col].take(pa.array(row, pa.int64())), pa.array(item, pa.int64()), pa.array(edits, pa.int32()),

@@ -136,12 +136,16 @@ def test_benchmark_passages(spark, monkeypatch, slice_characters):
         docs += [(100 + i, f"{around}\n{text.upper()} {around}"), (200 + i, f"{edited(text, budget)}"), (300 + i, f"{around} {edited(text, budget // 2)}"),
                  (400 + i, f"{around} {text[:len(text) // 2]}"), (401 + i, f"{text[len(text) // 2:]} {around}"), (500 + i, around)]
         expected |= {(100 + i, i, True), (200 + i, i, False), (300 + i, i, False)}
+    # A short item matches only a document that holds nothing else; one of the odd rows is "a".
+    docs, expected = [*docs, (700, " A\n"), (701, "a b")], expected | {(3, 92, True), (700, 92, True)}
     docs = frame(spark, [(i, text, None, None, None, None) for i, text in docs] + rows())
     found = decontaminate.benchmark_passages(docs, benchmark).collect()
     assert {(row.doc_id, row.item_id) for row in found} == {x[:2] for x in expected}
     assert all(row.edits == 0 for row in found if row.doc_id < 200)
     assert decontaminate.benchmark_passages(frame(spark, []), benchmark).count() == 0
     assert decontaminate.benchmark_passages(docs, benchmark.limit(0)).count() == 0
+    only_short = decontaminate.benchmark_passages(docs, benchmark.where("item_id = 92"))
+    assert sorted(map(tuple, only_short.collect())) == [(3, 92, 0, 1), (700, 92, 0, 1)]
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body><header class="site"><h1>Site</h1></header>
