@@ -23,7 +23,7 @@ from reelrank.operators import ingest
 from reelrank.plans.shape import shape
 from reelrank.session import new_work_dir
 from reelrank.sources import tables as T
-from reelrank.sources.table_store import TableStore
+from reelrank.sources.table_store import TableStore, path_exists
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -180,6 +180,9 @@ def stream_user_sessions(spark: SparkSession, folder: str, work: str | None = No
 
 # --------------------------------------------------------------- drop files
 
+DROP_RATINGS = "line_id bigint, user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz, batch_id bigint, month int"
+
+
 def rating_drop_stream_ingest(spark: SparkSession, folder: str, work: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest rating drop lines as they arrive: quarantine bad lines, append each valid rating once.
@@ -188,7 +191,8 @@ def rating_drop_stream_ingest(spark: SparkSession, folder: str, work: str | None
     ``work/quarantine``; distinct valid ratings not already in
     ``work/ratings`` are appended with their lowest line_id. Each batch
     writes its own folder (overwritten on replay), so a restart after a stop
-    neither skips nor repeats a file.
+    neither skips nor repeats a file. Ratings are kept by month: equal ones have
+    the same time, so a batch reads only the months that it brings ratings for.
     """
     work = work or new_work_dir(spark, "drop-ingest")
     stream = stream_table(spark, folder, "rating_lines", max_files_per_trigger)
@@ -198,17 +202,14 @@ def rating_drop_stream_ingest(spark: SparkSession, folder: str, work: str | None
         parsed = ingest.parse_rating_lines(batch).cache()
         (parsed.filter(F.col("error").isNotNull())
          .write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={batch_id}"))
-        new = ingest.distinct_drop_ratings(parsed)
-        try:
-            earlier = (spark.read.parquet(target).filter(F.col("batch_id") < batch_id)
-                       .select("user_id", "movie_id", "rating", "rated_at"))
+        new = ingest.distinct_drop_ratings(parsed).withColumn("month", F.date_format("rated_at", "yyyyMM").cast("int"))
+        if path_exists(spark, target):
+            months = [row.month for row in new.select("month").distinct().collect()]
+            earlier = spark.read.schema(DROP_RATINGS).parquet(target).where(F.col("month").isin(months) & (F.col("batch_id") < batch_id))
             new = new.join(earlier, ["user_id", "movie_id", "rating", "rated_at"], "left_anti")
-        except Exception as err:  # the first batch finds no table yet
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER" not in str(err):
-                raise
-        new.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        new.write.mode("overwrite").partitionBy("month").parquet(f"{target}/batch_id={batch_id}")
         parsed.unpersist()
 
     _run(stream, "append", work, "drop_ingest", sink)
-    return shape(spark.read.parquet(target), "line_id bigint, user_id bigint, movie_id bigint, "
+    return shape(spark.read.schema(DROP_RATINGS).parquet(target), "line_id bigint, user_id bigint, movie_id bigint, "
                  "rating double, rated_at timestamp_ntz")
