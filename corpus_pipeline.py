@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from reelrank.llm import bpe, decontaminate, jobs, quality, simhash, suffix_dedup
-from reelrank.llm.tables import read, written
+from reelrank.llm.tables import read
+from reelrank.session import written
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -18,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from reelrank.llm.tables import shuffle_partitions, written
-from reelrank.session import ship_package
+from reelrank.llm.tables import shuffle_partitions
+from reelrank.session import ship_package, written
 
 # Anchors of a block, candidates scored together, and the most candidates of a task.
 ANCHORS_AT_ONCE = 1024

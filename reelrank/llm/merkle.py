@@ -17,8 +17,8 @@ from collections.abc import Callable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from reelrank.llm.tables import running_total, written
-from reelrank.session import ship_package
+from reelrank.llm.tables import running_total
+from reelrank.session import ship_package, written
 
 # Ids that share a bitmap.
 IDS = 4096
