@@ -8,7 +8,8 @@ import time
 from pyspark.sql import functions as F
 
 from reelrank.llm.suffix_dedup import remove_repeated_passages
-from reelrank.session import StepTable, written
+from reelrank.operators.factorization import complete_matrix, initial_model
+from reelrank.session import StepTable, checkpoint_root, written
 
 
 def shuffle_files(spark) -> set[str]:
@@ -50,3 +51,17 @@ def test_step_table_keeps_only_its_newest_state(spark):
     assert sorted(row.id for row in state.collect()) == [3, 4, 5, 6, 7]
     folder = os.path.dirname(os.path.dirname(state.inputFiles()[0].removeprefix("file://")))
     assert len(os.listdir(folder)) <= 2 and "4" in os.listdir(folder)
+
+
+def work_files(spark) -> set[str]:
+    root = checkpoint_root(spark).removeprefix("file:")
+    return {os.path.join(folder, name) for folder, _, names in os.walk(root) for name in names if name.startswith("part-")}
+
+
+def test_predictions_of_all_pairs_are_not_shuffled(spark):
+    cells = spark.createDataFrame([(u, i, 3.0) for u in range(6) for i in range(5) if (u + i) % 2], "user_id long, movie_id long, rating double")
+    found = complete_matrix(initial_model(cells), cells)
+    above = found._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
+    assert "Exchange" not in above and "Join" not in above
+    assert {(row.user_id, row.movie_id) for row in found.where("observed = 3").collect()} == {(u, i) for u in range(6) for i in range(5) if (u + i) % 2}
+    assert found.where("observed is null").count() == 15
