@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.suffix_dedup import remove_repeated_passages
 from reelrank.operators.factorization import complete_matrix, initial_model
 from reelrank.session import StepTable, checkpoint_root, written
+from reelrank.sources.csv_files import column_positions, write_wide_matrix
 
 
 def shuffle_files(spark) -> set[str]:
@@ -58,6 +59,17 @@ def work_files(spark) -> set[str]:
     return {os.path.join(folder, name) for folder, _, names in os.walk(root) for name in names if name.startswith("part-")}
 
 
+def test_wide_matrix_is_written_in_row_order_without_a_copy(spark, tmp_path):
+    cells = spark.createDataFrame([(u, i, float(u % 5 + 1)) for u in range(40) for i in range(u % 3 + 1)], "user_id long, movie_id long, rating double")
+    positions, before = column_positions(cells, "movie_id"), work_files(spark)
+    write_wide_matrix(cells, "user_id", "movie_id", "rating", positions, str(tmp_path / "wide"))
+    assert work_files(spark) == before
+    lines = [line for part in sorted((tmp_path / "wide").glob("part-*")) for line in part.read_text().splitlines()]
+    assert lines[0] == "userId,0,1,2"
+    assert [int(line.split(",")[0]) for line in lines[1:]] == list(range(40))
+    assert lines[1] == "0,1.0,0.0,0.0"
+
+
 def test_predictions_of_all_pairs_are_not_shuffled(spark):
     cells = spark.createDataFrame([(u, i, 3.0) for u in range(6) for i in range(5) if (u + i) % 2], "user_id long, movie_id long, rating double")
     found = complete_matrix(initial_model(cells), cells)
