@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import rank_score
+from reelrank.session import written
 
 
 def lowest_ids(ids: DataFrame, col: str, n: int) -> list[int]:
@@ -138,6 +139,8 @@ def user_salted_pairs(cells: DataFrame, left: DataFrame | None = None,
                      F.pmod(F.xxhash64("movie_id"), F.col("buckets")).cast("int").alias("salt"))
     rhs = with_b.select("user_id", F.col("movie_id").alias("b"), F.col("value").alias("vb"),
                         F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("salt"))
+    # Few bytes make many pairs, so the cells are dealt to all tasks whatever their size.
+    lhs = lhs.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id", "salt")
     wanted = F.col("a") < F.col("b") if left is None else F.col("a") != F.col("b")
     return lhs.join(rhs, ["user_id", "salt"]).filter(wanted).select("a", "b", "va", "vb")
 
@@ -152,19 +155,15 @@ def cosine_item_pairs(cells: DataFrame, left: DataFrame | None = None) -> DataFr
     """Cosine of full item vectors for every pair sharing a user: (a, b, score).
 
     Norms cover all of an item's entries, not only the shared ones; a zero
-    vector gives cosine 0.
+    vector gives cosine 0. Cells are divided by their item's norm before they are
+    paired, so the pairs, which are many more, need no further join.
     """
     norms = cells.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
-    dots = (user_salted_pairs(cells, left).groupBy("a", "b")
-            .agg(F.sum(F.col("va") * F.col("vb")).alias("dot")))
-    if left is None:
-        dots = both_ways(dots, "dot")
-    na = norms.select(F.col("movie_id").alias("a"), F.col("norm").alias("na"))
-    nb = norms.select(F.col("movie_id").alias("b"), F.col("norm").alias("nb"))
-    denom = F.col("na") * F.col("nb")
-    return (dots.join(na, "a").join(nb, "b")
-            .select("a", "b", F.when(denom > 0, F.col("dot") / denom).otherwise(F.lit(0.0))
-                    .alias("score")))
+    unit = cells.join(norms, "movie_id").select("movie_id", "user_id", F.when(
+        F.col("norm") > 0, F.col("value") / F.col("norm")).otherwise(F.lit(0.0)).alias("value"))
+    scores = (user_salted_pairs(unit, left).groupBy("a", "b")
+              .agg(F.sum(F.col("va") * F.col("vb")).alias("score")))
+    return both_ways(scores, "score") if left is None else scores
 
 
 def top_k_item_pairs(pairs: DataFrame, universe: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -174,20 +173,24 @@ def top_k_item_pairs(pairs: DataFrame, universe: DataFrame, queries: DataFrame,
     (any sign); absent pairs score 0. ``universe`` is (item_id) of all
     candidates, ``queries`` is (a) of the items needing a list.
     Returns (a, rank, b, score).
+
+    Of the pairs, only each item's best k and those with negative scores are
+    written. An item with fewer than k positive scores has all of them among
+    these, so what is missing can only score 0.
     """
-    from reelrank.session import ensure_checkpoint_dir
-    ensure_checkpoint_dir(pairs.sparkSession)
-    # The scored pairs feed both the negative-score count and the ranking: write them once.
-    qp = pairs.join(queries.select("a").distinct(), "a", "left_semi").checkpoint(eager=True)
-    negative = qp.filter(rank_score("score") < 0).groupBy("a").agg(F.count(F.lit(1)).cast("int").alias("c"))
+    asked = queries.select("a").distinct()
+    best = _ranked(pairs, "a", "b", "score", k).select("a", "b", "score", F.lit(True).alias("best"))
+    below = pairs.where(rank_score("score") < 0).select("a", "b", "score", F.lit(False).alias("best"))
+    kept = written(best.unionByName(below).join(asked, "a", "left_semi"), "item-pairs")
+    negative = kept.where("not best").groupBy("a").agg(F.count(F.lit(1)).cast("int").alias("c"))
     pool = lowest_ids(universe, "item_id", k + 1 + int(negative.agg(F.max("c")).first()[0] or 0))
-    cand = qp
+    cand = kept.where("best").select("a", "b", "score")
     if pool:
         own = F.slice(F.lit(pool), 1, F.lit(k + 1) + F.coalesce("c", F.lit(0)))
-        fill = (queries.select("a").distinct().join(negative, "a", "left")
+        fill = (asked.join(negative, "a", "left")
                 .select("a", F.explode(own).alias("b"))
                 .filter(F.col("a") != F.col("b"))
-                .join(qp.select("a", "b"), ["a", "b"], "left_anti")
+                .join(kept.select("a", "b"), ["a", "b"], "left_anti")
                 .withColumn("score", F.lit(0.0)))
         cand = cand.unionByName(fill)
     return _ranked(cand, "a", "b", "score", k).select("a", F.col("rank").cast("int"), "b", "score")

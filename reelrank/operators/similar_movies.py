@@ -19,7 +19,7 @@ from reelrank.functions.columns import display_score, genre_list, genre_set_key,
 from reelrank.operators import neighbors as nb
 from reelrank.operators.catalog import movie_positions
 from reelrank.operators.text import fit_tfidf
-from reelrank.session import ensure_checkpoint_dir
+from reelrank.session import written
 
 
 # ---------------------------------------------------------------- genres
@@ -52,9 +52,8 @@ def genre_key_top(members: DataFrame, query_keys: DataFrame, depth: int) -> Data
 
 
 def _materialised(df: DataFrame) -> DataFrame:
-    """Catalog-sized inputs read by several stages are written once to the checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Inputs read by several stages are written once to the shared work folder."""
+    return written(df, "movie-vectors")
 
 
 def genre_neighbors_all(movies: DataFrame, k: int = 10) -> DataFrame:

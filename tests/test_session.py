@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.suffix_dedup import remove_repeated_passages
 from reelrank.operators.factorization import complete_matrix, initial_model
+from reelrank.operators.similar_movies import rating_neighbors_all
 from reelrank.session import StepTable, checkpoint_root, written
 from reelrank.sources.csv_files import column_positions, write_wide_matrix
 
@@ -70,6 +71,15 @@ def test_wide_matrix_is_written_in_row_order_without_a_copy(spark, tmp_path):
     assert lines[1] == "0,1.0,0.0,0.0"
 
 
+def test_neighbour_lists_do_not_store_all_pairs(spark):
+    ratings = spark.createDataFrame([(u, i, float((u * i) % 5 + 1)) for u in range(3) for i in range(1, 61)], "user_id long, movie_id long, rating double")
+    before = work_files(spark)
+    assert rating_neighbors_all(ratings, k=2, more_than=10).count() == 120
+    new = [path for path in work_files(spark) - before]
+    assert new and all(spark.read.parquet(path).count() <= 180 for path in new if path.endswith(".parquet"))
+    assert all(path.endswith(".parquet") for path in new)
+
+
 def test_predictions_of_all_pairs_are_not_shuffled(spark):
     cells = spark.createDataFrame([(u, i, 3.0) for u in range(6) for i in range(5) if (u + i) % 2], "user_id long, movie_id long, rating double")
     found = complete_matrix(initial_model(cells), cells)
