@@ -5,8 +5,7 @@ Two shapes of data occur:
 * **Keyed vectors** (genre sets, TF-IDF of genre text). Every movie's vector is
   fixed by a key (its sorted genre set or its genres string), and there are a
   few hundred keys for tens of thousands of movies. Scores are computed once
-  per pair of keys sharing a feature (an equi-join on the feature), never per
-  pair of movies.
+  per pair of keys (in blocked matrix products), never per pair of movies.
 * **Item vectors** (rating vectors). Each movie has its own vector; pairs come
   from an equi-join on the user, salted so one very active user is spread
   over several tasks.
@@ -23,11 +22,17 @@ own negative neighbours.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.columns import rank_score
-from reelrank.session import written
+from reelrank.session import ship_package, written
 
 
 def lowest_ids(ids: DataFrame, col: str, n: int) -> list[int]:
@@ -42,19 +47,83 @@ def _ranked(df: DataFrame, part: str, item: str, score: str, k: int, rank: str =
 
 # ------------------------------------------------------------ keyed vectors
 
-def key_pair_dots(features: DataFrame, left_keys: DataFrame | None = None) -> DataFrame:
-    """Dot products of key vectors sharing at least one feature.
+# Query keys that one task scores at once, at most about, and scores that it holds at once.
+KEYS_AT_ONCE = 1024
+SCORES_AT_ONCE = 2_000_000
+
+
+def _key_matrix(rows: pa.RecordBatch | pa.Table, names: pa.Array) -> np.ndarray:
+    """The weights of the features ``names`` for each row."""
+    if isinstance(rows, pa.Table):
+        rows = rows.combine_chunks().to_batches()[0]
+    row = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["features"]).to_numpy())
+    column = pc.fill_null(pc.index_in(rows["features"].flatten(), value_set=names), -1).to_numpy()
+    known, out = column >= 0, np.zeros((len(rows), len(names)))
+    out[row[known], column[known]] = rows["weights"].flatten().to_numpy()[known]
+    return out
+
+
+def best_key_pairs(features: DataFrame, members: DataFrame, query_keys: DataFrame, depth: int,
+                   kernel: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """Per query key, the ``depth`` best keys of ``members`` that share a feature with it.
+
+    ``features`` is (key, feature, weight). The score is the dot product, or
+    what the rising function ``kernel`` makes of it; ties go to the key with
+    the lowest member. Returns (key_a, key_b, score), key_a == key_b included.
 
-    ``features`` is (key, feature, weight). With ``left_keys`` (a one-column
-    DataFrame of keys) only those keys are scored on the left side.
-    Returns (key_a, key_b, dot), key_a == key_b included.
+    Each block of query keys meets the other keys as a stream, in matrix
+    products of bounded size, so that pairs of keys are neither stored nor shuffled.
     """
-    a = features.select(F.col("key").alias("key_a"), "feature", F.col("weight").alias("wa"))
-    if left_keys is not None:
-        a = a.join(left_keys.select(F.col("key").alias("key_a")).distinct(), "key_a", "left_semi")
-    b = features.select(F.col("key").alias("key_b"), "feature", F.col("weight").alias("wb"))
-    return (a.join(b, "feature").groupBy("key_a", "key_b")
-            .agg(F.sum(F.col("wa") * F.col("wb")).alias("dot")))
+    spark = features.sparkSession
+    ship_package(spark)
+    vectors = (features.groupBy("key").agg(F.collect_list(F.struct("feature", "weight")).alias("terms"))
+               .select("key", F.col("terms.feature").alias("features"), F.col("terms.weight").alias("weights")))
+    asked = query_keys.select("key").distinct().join(vectors, "key")
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(asked.count() / KEYS_AT_ONCE))
+    lowest = members.groupBy("key").agg(F.min("item_id").alias("lowest"))
+    cols = ["block", "turn", "lowest", "key", "features", "weights"]
+    left = asked.withColumns({"block": F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int"), "turn": F.lit(0), "lowest": F.lit(None).cast("long")})
+    right = vectors.join(lowest, "key").withColumns({"block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))), "turn": F.lit(1)})
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, queries, seen = [], None, 0
+        for batch in batches:
+            split = int(np.searchsorted(batch["turn"].to_numpy(), 1))
+            if split:
+                first.append(batch.slice(0, split))
+            if split == len(batch):
+                continue
+            if not first:
+                return
+            if queries is None:
+                asked_keys = pa.Table.from_batches(first)
+                names = pc.unique(pa.concat_arrays([x["features"].flatten() for x in first]))
+                queries = _key_matrix(asked_keys, names)
+                places, scores, keys = np.empty((len(queries), 0), np.int64), np.empty((len(queries), 0)), np.empty((len(queries), 0), object)
+            step = max(1, SCORES_AT_ONCE // max(queries.shape))
+            for low in range(split, len(batch), step):
+                part = batch.slice(low, step)
+                dots = queries @ _key_matrix(part, names).T
+                found = kernel(dots) if kernel else dots
+                # Rounded scores first, then the order of the stream, which is that of the lowest members.
+                place = (np.rint(found * 1e9).astype(np.int64) << 32) - np.arange(seen, seen + len(part))
+                place[dots <= 0] = np.iinfo(np.int64).min
+                seen += len(part)
+                places, scores = np.hstack([places, place]), np.hstack([scores, found])
+                top = np.argpartition(places, max(0, places.shape[1] - depth), axis=1)[:, -depth:]
+                names_of = part["key"].to_numpy(zero_copy_only=False)
+                old = keys.shape[1]
+                before = np.take_along_axis(keys, np.minimum(top, old - 1), 1) if old else None
+                new = names_of[np.maximum(top - old, 0)]
+                keys = np.where(top < old, before, new) if old else new
+                places, scores = np.take_along_axis(places, top, 1), np.take_along_axis(scores, top, 1)
+        if queries is not None:
+            row, column = np.nonzero(places > np.iinfo(np.int64).min)
+            yield pa.record_batch([asked_keys["key"].combine_chunks().take(pa.array(row)), pa.array(keys[row, column], pa.string()), scores[row, column]],
+                                  names=["key_a", "key_b", "score"])
+
+    return (left.select(cols).unionByName(right.select(cols)).repartitionById(blocks, "block").sortWithinPartitions("turn", "lowest")
+            .mapInArrow(best, "key_a string, key_b string, score double"))
 
 
 def key_top_candidates(members: DataFrame, pair_scores: DataFrame, query_keys: DataFrame,
@@ -64,8 +133,8 @@ def key_top_candidates(members: DataFrame, pair_scores: DataFrame, query_keys: D
 
     ``members``: (item_id, key) for every candidate movie.
     ``pair_scores``: (key_a, key_b, score) for key pairs with a shared
-    feature; every score must be >= ``zero_score``, the score of a pair
-    sharing nothing. ``query_keys``: (key) to answer. ``eligible`` optionally
+    feature, at least each query key's best ``depth``; every score must be >=
+    ``zero_score``, the score of a pair sharing nothing. ``query_keys``: (key) to answer. ``eligible`` optionally
     restricts candidates (a condition on members' columns).
     Returns (key, rank, item_id, score) with rank 1..depth.
 

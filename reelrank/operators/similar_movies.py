@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,26 +30,16 @@ def genre_members(movies: DataFrame) -> DataFrame:
     return movies.select(F.col("movie_id").alias("item_id"), genre_set_key("genres").alias("key"))
 
 
-def genre_key_scores(members: DataFrame, left_keys: DataFrame | None = None) -> DataFrame:
-    """(key_a, key_b, score) for genre sets sharing a name: |A n B| / sqrt(|A| |B|)."""
-    keys = members.select("key").distinct()
-    feats = keys.select("key", F.explode(F.filter(F.split("key", "[|]"), lambda g: g != ""))
-                        .alias("feature"))
-    sizes = feats.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    a = feats.select(F.col("key").alias("key_a"), "feature")
-    if left_keys is not None:
-        a = a.join(left_keys.select(F.col("key").alias("key_a")).distinct(), "key_a", "left_semi")
-    b = feats.select(F.col("key").alias("key_b"), "feature")
-    shared = a.join(b, "feature").groupBy("key_a", "key_b").agg(F.count(F.lit(1)).alias("shared"))
-    na = sizes.select(F.col("key").alias("key_a"), F.col("n").alias("na"))
-    nbz = sizes.select(F.col("key").alias("key_b"), F.col("n").alias("nb"))
-    return shared.join(na, "key_a").join(nbz, "key_b").select(
-        "key_a", "key_b", (F.col("shared") / F.sqrt(F.col("na") * F.col("nb"))).alias("score"))
+def genre_key_features(members: DataFrame) -> DataFrame:
+    """(key, feature, weight) of genre sets as vectors of length 1, whose products are |A n B| / sqrt(|A| |B|)."""
+    names = members.select("key").distinct().select("key", F.filter(F.split("key", "[|]"), lambda g: g != "").alias("names"))
+    return names.select("key", F.explode("names").alias("feature"), (1.0 / F.sqrt(F.size("names"))).alias("weight"))
 
 
 def genre_key_top(members: DataFrame, query_keys: DataFrame, depth: int) -> DataFrame:
     """Per query key its best ``depth`` movies by genre-set cosine."""
-    return nb.key_top_candidates(members, genre_key_scores(members, query_keys), query_keys, depth)
+    pairs = nb.best_key_pairs(genre_key_features(members), members, query_keys, depth)
+    return nb.key_top_candidates(members, pairs, query_keys, depth)
 
 
 def _materialised(df: DataFrame) -> DataFrame:
@@ -105,12 +96,8 @@ def tfidf_key_top(corpus: DataFrame, members: DataFrame, query_keys: DataFrame,
     feats = _materialised(model.weights.select(F.col("genres").alias("key"), F.col("term").alias("feature"),
                                                "weight"))
     v = float(max(model.n_terms, 1))
-    dots = nb.key_pair_dots(feats, query_keys)
-    if kernel == "cosine":
-        scores, zero = dots.select("key_a", "key_b", F.col("dot").alias("score")), 0.0
-    else:
-        scores = dots.select("key_a", "key_b", F.tanh(F.col("dot") / v + 1.0).alias("score"))
-        zero = math.tanh(1.0)
+    kernel, zero = (None, 0.0) if kernel == "cosine" else (lambda dots: np.tanh(dots / v + 1.0), math.tanh(1.0))
+    scores = nb.best_key_pairs(feats, members if eligible is None else members.filter(eligible), query_keys, depth, kernel)
     return nb.key_top_candidates(members, scores, query_keys, depth, zero, eligible)
 
 
