@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
 import brute
 from compare import assert_same_rows, spark_rows
+from reelrank.operators import neighbors as nb
 from reelrank.operators import similar_movies as sm
 from reelrank.plans import recommenders as rc
 
@@ -173,3 +176,17 @@ def test_infinite_ratings_count_as_unknown(spark):
     odd = spark.createDataFrame([*rows, (0, 1, float("inf")), (1, 2, float("-inf"))], "user_id long, movie_id long, rating double")
     plain = spark.createDataFrame(rows, odd.schema)
     assert_same_rows(spark_rows(sm.rating_neighbors_all(odd, 3, more_than=2)), spark_rows(sm.rating_neighbors_all(plain, 3, more_than=2)))
+
+
+@pytest.mark.parametrize("depth", [1, 4])
+def test_only_the_best_pairs_of_keys_leave_a_task(spark, depth):
+    draw = random.Random(3)
+    keys = {f"k{i}": draw.sample("abcdefgh", draw.randrange(0, 5)) for i in range(60)}
+    features = spark.createDataFrame([(key, name, len(names) ** -0.5) for key, names in keys.items() for name in names], "key string, feature string, weight double")
+    members = spark.createDataFrame([(1000 - i, key) for i, key in enumerate(keys)], "item_id bigint, key string")
+    want = set()
+    for a, of in keys.items():
+        found = [(-round(len({*of} & {*names}) / (len(of) * len(names)) ** 0.5, 9), 1000 - i, key) for i, (key, names) in enumerate(keys.items()) if {*of} & {*names}]
+        want |= {(a, key, -score) for score, _, key in sorted(found)[:depth]}
+    pairs = nb.best_key_pairs(features, members, members, depth).collect()
+    assert {(r.key_a, r.key_b, round(r.score, 9)) for r in pairs} == want and len(pairs) == len(want)
