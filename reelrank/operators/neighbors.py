@@ -6,7 +6,9 @@ Two shapes of data occur:
   fixed by a key (its sorted genre set or its genres string), and there are a
   few hundred keys for tens of thousands of movies. Scores are computed once
   per pair of keys (in blocked matrix products), never per pair of movies.
-* **Item vectors** (rating vectors). Each movie has its own vector; pairs come
+* **Item vectors** (rating vectors). Each movie has its own vector. For the best
+  pairs alone, movies are dealt to blocks, and a task sums all pairs of its
+  movies from the cells of their users. Where every pair is wanted, pairs come
   from an equi-join on the user, salted so one very active user is spread
   over several tasks.
 
@@ -220,6 +222,13 @@ def both_ways(pairs: DataFrame, value: str) -> DataFrame:
         F.struct("a", "b", value), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), value))))
 
 
+def unit_vectors(cells: DataFrame) -> DataFrame:
+    """Cells divided by their movie's norm, so that products of vectors are cosines; a zero vector stays zero."""
+    norms = cells.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
+    return cells.join(norms, "movie_id").select("movie_id", "user_id", F.when(
+        F.col("norm") > 0, F.col("value") / F.col("norm")).otherwise(F.lit(0.0)).alias("value"))
+
+
 def cosine_item_pairs(cells: DataFrame, left: DataFrame | None = None) -> DataFrame:
     """Cosine of full item vectors for every pair sharing a user: (a, b, score).
 
@@ -227,14 +236,95 @@ def cosine_item_pairs(cells: DataFrame, left: DataFrame | None = None) -> DataFr
     vector gives cosine 0. Cells are divided by their item's norm before they are
     paired, so the pairs, which are many more, need no further join.
     """
-    norms = cells.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("norm"))
-    unit = cells.join(norms, "movie_id").select("movie_id", "user_id", F.when(
-        F.col("norm") > 0, F.col("value") / F.col("norm")).otherwise(F.lit(0.0)).alias("value"))
-    scores = (user_salted_pairs(unit, left).groupBy("a", "b")
+    scores = (user_salted_pairs(unit_vectors(cells), left).groupBy("a", "b")
               .agg(F.sum(F.col("va") * F.col("vb")).alias("score")))
     return both_ways(scores, "score") if left is None else scores
 
 
+# Cells that one task holds, and pairs that it sums at once, at most about.
+CELLS_PER_TASK = 8_000_000
+PAIRS_AT_ONCE = 2_000_000
+
+
+def _cells_by_block(cells: DataFrame, left: DataFrame | None) -> DataFrame:
+    """Each user's cells of a block of movies beside those of a part of all movies; a partition for each block and part.
+
+    The number of blocks follows the cores and not the data, so that what is
+    shuffled grows with the cells. More cells make more parts.
+    """
+    cells = cells.where("user_id is not null and movie_id is not null")
+    blocks, parts = 2 * cells.sparkSession.sparkContext.defaultParallelism, max(1, math.ceil(cells.count() / CELLS_PER_TASK))
+    block, part = F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).cast("int"), F.pmod(F.hash("movie_id"), F.lit(parts))
+    if left is not None:
+        cells = cells.join(left.select("movie_id", F.lit(True).alias("asked")).distinct(), "movie_id", "left")
+        block = F.when(F.col("asked"), block)
+    users = cells.groupBy("user_id").agg(F.collect_list(F.struct(block.alias("block"), part.alias("part"), "movie_id", "value")).alias("cells"))
+    dealt = (users.select("cells", F.explode(F.array_distinct("cells.block")).alias("block")).where("block is not null")
+             .select("cells", "block", F.explode(F.array_distinct("cells.part")).alias("part")))
+    own = F.filter("cells", lambda cell: cell["block"] == F.col("block"))
+    other = F.filter("cells", lambda cell: cell["part"] == F.col("part")) if parts > 1 else F.col("cells")
+    return (dealt.select((F.col("block") * parts + F.col("part")).alias("task"), own.alias("own"), other.alias("other"))
+            .select("task", *[F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in ("own", "other") for name in ("movie_id", "value")])
+            .repartitionById(blocks * parts, "task"))
+
+
+def best_shared_sums(cells: DataFrame, k: int, left: DataFrame | None = None) -> DataFrame:
+    """Per movie, the k others with the highest sum of products over shared users, and all with a negative one.
+
+    ``cells`` is (movie_id, user_id, value), one row per pair. With ``left`` (movie_id)
+    only its movies get lists. Returns (a, b, score, best); a negative sum
+    comes without ``best``, and once more with it if it is among the k. Where cells
+    are so many that they make parts, a movie has the k best of each part.
+
+    Users' cells are shuffled; pairs of movies never leave the task that sums them.
+    """
+    ship_package(cells.sparkSession)
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [*batches]
+        if not found:
+            return
+        rows = pa.Table.from_batches(found)
+        sizes, own_sizes = (pc.list_value_length(rows[name]).to_numpy() for name in ("other_movie_id", "own_movie_id"))
+        own, weight, other, value = (pc.list_flatten(rows[name]).to_numpy() for name in rows.column_names[1:])
+        del found, rows
+        (names, own), (movies, other) = (np.unique(ids, return_inverse=True) for ids in (own, other))
+        order = np.argsort(own, kind="stable")
+        own, weight, user = own[order], weight[order], np.repeat(np.arange(len(sizes)), own_sizes)[order]
+        starts, ends = np.cumsum(sizes) - sizes, np.cumsum(sizes[user])
+        pair, total, low = np.empty(0, np.int64), np.empty(0), 0
+        while low < len(own):
+            high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + PAIRS_AT_ONCE, "right")))
+            n = sizes[user[low:high]]
+            at = np.repeat(starts[user[low:high]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            pair = np.concatenate([pair, np.repeat(own[low:high] * len(movies), n) + other[at]])
+            total = np.concatenate([total, np.repeat(weight[low:high], n) * value[at]])
+            order = np.argsort(pair)
+            first = np.flatnonzero(np.diff(pair[order], prepend=-1))
+            pair, total = pair[order][first], np.add.reduceat(total[order], first)
+            # The last movie can have more users to come.
+            done = len(pair) if high == len(own) else int(np.searchsorted(pair, pair[-1] // len(movies) * len(movies)))
+            a, b, score = pair[:done] // len(movies), pair[:done] % len(movies), total[:done]
+            pair, total, low = pair[done:], total[done:], high
+            apart = names[a] != movies[b]
+            a, b, score = a[apart], b[apart], score[apart]
+            place = np.rint(score * 1e9)
+            order = np.lexsort((b, -place, a))
+            group = a[order]
+            top = order[np.arange(len(group)) - np.searchsorted(group, group) < k]
+            for rows, listed in ((top, True), (np.flatnonzero(place < 0), False)):
+                yield pa.record_batch([names[a[rows]], movies[b[rows]], score[rows], np.full(len(rows), listed)], names=["a", "b", "score", "best"])
+
+    return _cells_by_block(cells, left).mapInArrow(best, "a long, b long, score double, best boolean")
+
+
+def nearest_items(cells: DataFrame, k: int, left: DataFrame | None = None) -> DataFrame:
+    """Per movie with cells, or of ``left`` (movie_id), the k nearest others by cosine, zero scores included: (a, rank, b, score)."""
+    items = cells.select(F.col("movie_id").alias("item_id")).distinct()
+    asked = items if left is None else items.join(left.select(F.col("movie_id").alias("item_id")), "item_id", "left_semi")
+    return _with_zero_scores(best_shared_sums(unit_vectors(cells), k, left), items, asked.select(F.col("item_id").alias("a")), k)
+
+
 def top_k_item_pairs(pairs: DataFrame, universe: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Per query item, the k best other items of ``universe``, zero scores included.
 
@@ -242,21 +332,26 @@ def top_k_item_pairs(pairs: DataFrame, universe: DataFrame, queries: DataFrame,
     (any sign); absent pairs score 0. ``universe`` is (item_id) of all
     candidates, ``queries`` is (a) of the items needing a list.
     Returns (a, rank, b, score).
-
-    Of the pairs, only each item's best k and those with negative scores are
-    written. An item with fewer than k positive scores has all of them among
-    these, so what is missing can only score 0.
     """
-    asked = queries.select("a").distinct()
     best = _ranked(pairs, "a", "b", "score", k).select("a", "b", "score", F.lit(True).alias("best"))
     below = pairs.where(rank_score("score") < 0).select("a", "b", "score", F.lit(False).alias("best"))
-    kept = written(best.unionByName(below).join(asked, "a", "left_semi"), "item-pairs")
+    asked = queries.select("a").distinct()
+    return _with_zero_scores(best.unionByName(below).join(asked, "a", "left_semi"), universe, asked, k)
+
+
+def _with_zero_scores(pairs: DataFrame, universe: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """:func:`top_k_item_pairs` from each queried item's best k pairs, marked ``best``, and all negative ones, not marked.
+
+    An item with fewer than k positive scores has all of them among these, so
+    what is missing can only score 0.
+    """
+    kept = written(pairs, "item-pairs")
     negative = kept.where("not best").groupBy("a").agg(F.count(F.lit(1)).cast("int").alias("c"))
     pool = lowest_ids(universe, "item_id", k + 1 + int(negative.agg(F.max("c")).first()[0] or 0))
     cand = kept.where("best").select("a", "b", "score")
     if pool:
         own = F.slice(F.lit(pool), 1, F.lit(k + 1) + F.coalesce("c", F.lit(0)))
-        fill = (asked.join(negative, "a", "left")
+        fill = (queries.join(negative, "a", "left")
                 .select("a", F.explode(own).alias("b"))
                 .filter(F.col("a") != F.col("b"))
                 .join(kept.select("a", "b"), ["a", "b"], "left_anti")

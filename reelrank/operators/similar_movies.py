@@ -194,27 +194,20 @@ def active_rating_cells(ratings: DataFrame, more_than: int = 80) -> DataFrame:
 def rating_neighbors_all(ratings: DataFrame, k: int = 10, more_than: int = 80) -> DataFrame:
     """Every movie with a rating vector: its k nearest movies by cosine."""
     cells = _materialised(active_rating_cells(ratings, more_than))
-    items = cells.select(F.col("movie_id").alias("item_id")).distinct()
-    pairs = nb.cosine_item_pairs(cells)
-    top = nb.top_k_item_pairs(pairs, items, items.select(F.col("item_id").alias("a")), k)
-    return top.select(F.col("a").alias("movie_id"), "rank", F.col("b").alias("neighbor_id"), "score")
+    return nb.nearest_items(cells, k).select(F.col("a").alias("movie_id"), "rank", F.col("b").alias("neighbor_id"), "score")
 
 
 def rating_knn_for_movies(ratings: DataFrame, query_movies: DataFrame, k: int = 10,
                           more_than: int = 80, cells: DataFrame | None = None) -> DataFrame:
     """Rating-vector neighbours of the given movies: (a, rank, b, score).
 
-    Only the query movies are scored on the left of the user join, so the
-    join grows with the queries, not with all pairs of movies. ``cells`` can
-    pass already computed active-user cells.
+    Only pairs with a query movie are scored, so the work grows with the
+    queries, not with all pairs of movies. ``cells`` can pass already computed
+    active-user cells.
     """
     if cells is None:
         cells = _materialised(active_rating_cells(ratings, more_than))
-    items = cells.select(F.col("movie_id").alias("item_id")).distinct()
-    qm = query_movies.select(F.col("movie_id").alias("a")).distinct().join(
-        items.select(F.col("item_id").alias("a")), "a", "left_semi")
-    pairs = nb.cosine_item_pairs(cells, qm.select(F.col("a").alias("movie_id")))
-    return nb.top_k_item_pairs(pairs, items, qm, k)
+    return nb.nearest_items(cells, k, query_movies)
 
 
 def co_rated_movies(ratings: DataFrame, k: int = 10) -> DataFrame:

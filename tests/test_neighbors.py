@@ -190,3 +190,26 @@ def test_only_the_best_pairs_of_keys_leave_a_task(spark, depth):
         want |= {(a, key, -score) for score, _, key in sorted(found)[:depth]}
     pairs = nb.best_key_pairs(features, members, members, depth).collect()
     assert {(r.key_a, r.key_b, round(r.score, 9)) for r in pairs} == want and len(pairs) == len(want)
+
+
+@pytest.mark.parametrize("left", [None, [3, 4, 99]])
+def test_pairs_are_summed_in_parts_and_never_shuffled(spark, monkeypatch, left):
+    monkeypatch.setattr(nb, "CELLS_PER_TASK", 150)
+    monkeypatch.setattr(nb, "PAIRS_AT_ONCE", 40)
+    draw = random.Random(5)
+    cells = {(movie, user): draw.choice([-1.0, 0.5, 2.0]) for user in range(40) for movie in draw.sample(range(30), 9)}
+    frame = spark.createDataFrame([(*key, value) for key, value in cells.items()], "movie_id long, user_id long, value double")
+    sums = {}
+    for (a, user), x in cells.items():
+        for b in range(30):
+            if b != a and (b, user) in cells and (left is None or a in left):
+                sums.setdefault(a, {}).setdefault(b, []).append(x * cells[b, user])
+    lists = {a: sorted((-sum(x), b) for b, x in near.items()) for a, near in sums.items()}
+    asked = left and spark.createDataFrame([(movie,) for movie in left], "movie_id long")
+    pairs = nb.best_shared_sums(frame, 4, asked)
+    rows = pairs.collect()
+    best = {a: sorted((-r.score, r.b) for r in rows if r.a == a and r.best)[:4] for a in {r.a for r in rows}}
+    assert best == {a: near[:4] for a, near in lists.items()}
+    assert sorted((r.a, r.b, -r.score) for r in rows if not r.best) == sorted((a, b, s) for a, near in lists.items() for s, b in near if s > 0)
+    # Nothing is shuffled after the step that sums pairs.
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
