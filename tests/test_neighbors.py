@@ -213,3 +213,10 @@ def test_pairs_are_summed_in_parts_and_never_shuffled(spark, monkeypatch, left):
     assert sorted((r.a, r.b, -r.score) for r in rows if not r.best) == sorted((a, b, s) for a, near in lists.items() for s, b in near if s > 0)
     # Nothing is shuffled after the step that sums pairs.
     assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
+
+
+def test_stored_pairs_and_cells_are_not_broadcast(spark):
+    cells = spark.createDataFrame([(movie, user, 1.0) for user in range(4) for movie in range(9)], "movie_id long, user_id long, value double")
+    for found, join in ((nb.unit_vectors(cells), "Inner"), (nb.nearest_items(cells, 3), "LeftAnti")):
+        joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and join in line]
+        assert joins and all("SortMergeJoin" in line for line in joins)
