@@ -17,6 +17,24 @@ from pyspark.sql import functions as F
 from reelrank.functions.columns import rating_known, rating_row_valid, rating_valid
 
 
+# Ratings of one movie that a task joins with the catalog, at most about.
+RATINGS_PER_TASK = 500_000
+
+
+def join_catalog(rows: DataFrame, catalog: DataFrame, ratings: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` (user_id, movie_id, ...) joined with ``catalog`` by movie_id.
+
+    ``rows`` come from ``ratings``. Movies with very many of these are dealt to several tasks by user,
+    so that no task sorts and groups all rows of a popular one.
+    """
+    popular = F.broadcast(ratings.groupBy("movie_id").agg(F.ceil(F.count(F.lit(1)) / RATINGS_PER_TASK).cast("int").alias("_tasks"))
+                          .where("_tasks > 1"))
+    tasks = F.coalesce("_tasks", F.lit(1))
+    dealt = rows.join(popular, "movie_id", "left").withColumn("_task", F.pmod(F.xxhash64("user_id"), tasks).cast("int")).drop("_tasks")
+    copies = catalog.join(popular, "movie_id", "left").withColumn("_task", F.explode(F.sequence(F.lit(0), tasks - 1))).drop("_tasks")
+    return dealt.join(copies, ["movie_id", "_task"], how).drop("_task")
+
+
 # ------------------------------------------------------- current ratings
 
 def latest_per_pair(rows: DataFrame, count_rows: bool = False) -> DataFrame:
@@ -253,8 +271,7 @@ def user_title_cells(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     per_pair = (ratings.filter(rating_known())
                 .groupBy("user_id", "movie_id")
                 .agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("c")))
-    titled = per_pair.join(movies.filter(F.col("title").isNotNull()).select("movie_id", "title"),
-                           "movie_id")
+    titled = join_catalog(per_pair, movies.filter(F.col("title").isNotNull()).select("movie_id", "title"), ratings)
     return (titled.groupBy("user_id", "title")
             .agg((F.sum("s") / F.sum("c")).alias("rating"), F.sum("c").alias("n")))
 
