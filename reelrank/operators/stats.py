@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.columns import rating_valid, release_year
 from reelrank.operators.catalog import movie_genres
-from reelrank.operators.ratings import current_ratings
+from reelrank.operators.ratings import current_ratings, join_catalog
 
 # Shared SQL fragment: current ratings as a DuckDB view body.
 CURRENT_SQL = """
@@ -170,8 +170,7 @@ FROM r JOIN movies m USING (movie_id) WHERE r.rank <= 10
 
 def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per (user, genre): current ratings of catalog movies carrying the genre and their mean."""
-    joined = current_ratings(ratings).select("user_id", "movie_id", "rating").join(
-        movie_genres(movies), "movie_id")
+    joined = join_catalog(current_ratings(ratings).select("user_id", "movie_id", "rating"), movie_genres(movies), ratings)
     return joined.groupBy("user_id", "genre").agg(
         F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean"))
 
