@@ -226,17 +226,23 @@ def item_based_recommend(lists: DataFrame, current: DataFrame, rated: DataFrame,
     ``lists`` are neighbour lists (movie_id, rank, neighbor_id, score). A
     movie's score for a user is the sum of its scores in the lists of the
     movies that the user rates above ``liked_above`` in ``current``. ``rated`` has
-    the pairs to leave out. A movie's list travels as one short array, so the
+    the pairs to leave out. A movie's list travels as two short arrays, so the
     join makes one row for each liked movie, and adaptive execution can split
-    the likes of a popular one among tasks.
+    the likes of a popular one among tasks. These rows and the pairs to leave out
+    are shuffled once, by user; summing, leaving out and ranking follow in place.
     """
-    near = (lists.where(F.col("score") != 0).groupBy("movie_id")
-            .agg(F.collect_list(F.struct(F.col("neighbor_id").alias("b"), "score")).alias("near")))
+    near = (lists.where(F.col("score") != 0).join(movies.select(F.col("movie_id").alias("neighbor_id")), "neighbor_id", "left_semi")
+            .groupBy("movie_id").agg(F.collect_list(F.struct("neighbor_id", "score")).alias("near"))
+            .select("movie_id", F.col("near.neighbor_id").alias("ids"), F.col("near.score").alias("scores")))
     liked = current.where(F.col("rating") > liked_above).select("user_id", "movie_id")
-    scores = (liked.join(near, "movie_id").select("user_id", F.inline("near"))
-              .groupBy("user_id", F.col("b").alias("movie_id")).agg(F.sum("score").alias("score")).where("score > 0"))
-    unrated = (scores.join(movies.select("movie_id"), "movie_id", "left_semi")
-               .join(rated.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti"))
+    # A pair to leave out comes without a score.
+    left_out = rated.where("user_id is not null").select("user_id", F.array("movie_id").alias("ids"), F.array(F.lit(None).cast("double")).alias("scores"))
+    both = liked.join(near, "movie_id").select("user_id", "ids", "scores").unionByName(left_out)
+    # Few bytes make many scores, so the rows are dealt to all tasks whatever their size.
+    both = both.repartition(int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
+    unrated = (both.select("user_id", F.inline(F.arrays_zip(F.col("ids").alias("movie_id"), F.col("scores").alias("score"))))
+               .groupBy("user_id", "movie_id").agg(F.sum("score").alias("score"), F.count_if(F.col("score").isNull()).alias("rated"))
+               .where("rated = 0 and score > 0"))
     order = Window.partitionBy("user_id").orderBy(rank_score("score").desc(), "movie_id")
     return unrated.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("user_id", "rank", "movie_id", "score")
 

@@ -220,3 +220,14 @@ def test_stored_pairs_and_cells_are_not_broadcast(spark):
     for found, join in ((nb.unit_vectors(cells), "Inner"), (nb.nearest_items(cells, 3), "LeftAnti")):
         joins = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and join in line]
         assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_scores_of_a_user_are_shuffled_once(spark):
+    lists = spark.createDataFrame([(1, 1, 2, 0.5), (1, 2, 3, 0.4), (2, 1, 3, 0.3), (2, 2, 9, 0.2), (3, 1, 1, 0.9)],
+                                  "movie_id long, rank int, neighbor_id long, score double")
+    rated = spark.createDataFrame([(7, 1, 5.0), (7, 2, 4.0), (8, 2, 4.0), (8, 1, 1.0), (9, 3, 4.0)], "user_id long, movie_id long, rating double")
+    movies = spark.createDataFrame([(1,), (2,), (3,)], "movie_id long")
+    found = sm.item_based_recommend(lists, rated, rated, movies)
+    assert sorted((r.user_id, r["rank"], r.movie_id, round(r.score, 9)) for r in found.collect()) == [(7, 1, 3, 0.7), (8, 1, 3, 0.3), (9, 1, 1, 0.9)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("hashpartitioning(user_id") == 1 and "LeftAnti" not in plan
