@@ -223,3 +223,12 @@ def test_choose_settings_without_held_out_ratings(spark, tmp_path):
     rows = jobs.choose_settings(ratings, movies, str(tmp_path), epochs=1).collect()
     assert [(row.n_test, row.rmse) for row in rows] == [(0, None)] * 4
     assert [(row.k, row.reg) for row in rows if row.chosen] == [(3, 0.1)]
+
+
+def test_an_epoch_writes_the_model_once(spark, monkeypatch):
+    cells = spark.createDataFrame([(u, i, 1.0 + (u + i) % 5) for u in range(6) for i in range(4)], "user_id long, movie_id long, rating double")
+    states, replace = [], mf.StepTable.replace
+    monkeypatch.setattr(mf.StepTable, "replace", lambda self, df: states.append(replace(self, df)) or states[-1])
+    start = mf.initial_model(cells)
+    written = mf.sgd_epoch(start, cells, blocks=3).factors.orderBy("side", "key").collect()
+    assert len(states) == 1 and written == mf.sgd_epoch(start, cells, blocks=3, checkpoint=False).factors.orderBy("side", "key").collect()
